@@ -38,7 +38,7 @@ def convert_text(text: Column, type_name: str) -> Column:
         return F.when(t.rlike(rf"^-?[0-9]+{fraction}$"), t.try_cast(name))
     if name == "date":
         return F.when(
-            t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))
+            t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
         )
     if name == "timestamp":
         return F.when(

@@ -33,14 +33,39 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything: checked on the local disk, or by listing it through Spark."""
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    local = path[len("file:") :] if path.startswith("file:") else path
+    if "://" not in local:
+        return os.path.exists(local)
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 class TableSet:
-    """The payroll tables of one portal database, stored as ``<root>/<name>.parquet``."""
+    """The payroll tables of one portal database, stored as ``<root>/<name>.parquet``.
 
-    def __init__(self, root: str):
+    ``locations`` places individual tables elsewhere, for instance a job that
+    writes to earnings in one place while reading the HR extract from another.
+    """
+
+    def __init__(self, root: str, locations: dict[str, str] | None = None):
         self.root = root.rstrip("/")
+        self.locations = dict(locations or {})
+
+    @classmethod
+    def of(cls, tables: "TableSet | str") -> "TableSet":
+        return tables if isinstance(tables, TableSet) else cls(tables)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return self.locations.get(name, f"{self.root}/{name}.parquet")
 
     def read(self, spark: SparkSession, name: str, *, declared: bool = True) -> DataFrame:
         """Read table ``name`` with its declared layout, or as stored when it has none."""

@@ -181,19 +181,22 @@ def new_load_id() -> str:
 
 
 def append_rows(
-    df: DataFrame, target: str, schema: T.StructType, *, load_id: str | None = None
+    df: DataFrame, target: str, schema: T.StructType, *, load_id: str | None = None, replace: bool = False
 ) -> Appended:
     """Append ``df`` to the table at ``target``, binding columns by position.
 
     The rows land in ``<target>/loads/<load id>``; Spark's commit protocol makes
     them visible only once the whole write has succeeded. The count is taken
     from the write itself with an observation, not by evaluating ``df`` again.
+    With ``replace`` a load written again under the same id (a micro-batch run
+    a second time after a failure) replaces its earlier attempt instead of
+    failing, so the load lands exactly once.
     """
     spark = df.sparkSession
     load_dir = f"{target.rstrip('/')}/loads/{load_id or new_load_id()}"
     observation = Observation(f"append_{uuid.uuid4().hex}")
     bound = bind_by_position(df, schema).observe(observation, F.count(F.lit(1)).alias("rows"))
-    bound.write.mode("errorifexists").parquet(load_dir)
+    bound.write.mode("overwrite" if replace else "errorifexists").parquet(load_dir)
     count = int(observation.get.get("rows", 0))
     spark.catalog.refreshByPath(target)
     return Appended(read_table(spark, load_dir, schema), count, load_dir)

@@ -5,8 +5,10 @@ grouped into buckets by the high bits of the order column (``key >> 16``), so
 one window partition never holds more than 65,536 distinct keys, whatever the
 data size or skew. What crosses a bucket boundary (the greatest value of all
 earlier buckets) is computed the same way on the table of buckets, one row per
-non-empty bucket, recursively; after at most three levels a 64-bit key space
-has shrunk to 65,536 values and a plain window finishes the job.
+non-empty bucket, recursively, until at most 65,536 bucket values remain and a
+plain window finishes the job. Keys are offset by their minimum, so the number
+of levels follows the span of the keys actually present: one level for spans
+up to 2**32, at most three for a 64-bit span.
 
 Everything is a deterministic function of the key, so every branch of a plan
 agrees on the buckets, and no sampling or driver round trip is needed.
@@ -37,6 +39,25 @@ def _exclusive_max(df: DataFrame, order_col: str, value: str, out: str, width: i
     return joined.select(*df.columns, F.greatest("_local", "_carried").alias(out))
 
 
+def span_bits(df: DataFrame, order_col: str) -> tuple[int, int]:
+    """Smallest value of ``order_col`` and the bits its span needs (one small aggregate)."""
+    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
+    if low is None:
+        return 0, 1
+    return int(low), max(1, int(high - low).bit_length())
+
+
+def exclusive_max(df: DataFrame, order_col: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows with a smaller ``order_col`` (NULL for the first row).
+
+    ``order_col`` must be an integer column, unique and non-NULL.
+    """
+    low, width = span_bits(df, order_col)
+    staged = df.withColumn("_order", F.col(order_col) - F.lit(low)).withColumn("_value", value)
+    linked = _exclusive_max(staged, "_order", "_value", name, width)
+    return linked.drop("_order", "_value")
+
+
 def with_previous(df: DataFrame, order_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and each ``carry`` column: the values of the preceding row.
 
@@ -45,8 +66,7 @@ def with_previous(df: DataFrame, order_col: str, carry: tuple[str, ...] = ()) ->
     among earlier rows, since the struct orders by its first field.
     """
     cols = (order_col, *carry)
-    packed = df.withColumn("_row", F.struct(*cols))
-    linked = _exclusive_max(packed, order_col, "_row", "_prev_row", 64)
+    linked = exclusive_max(df, order_col, F.struct(*cols), "_prev_row")
     return linked.select(*df.columns, *[F.col("_prev_row")[c].alias(f"prev_{c}") for c in cols])
 
 
@@ -55,6 +75,5 @@ def with_running_max(df: DataFrame, order_col: str, value: Column, name: str) ->
 
     ``order_col`` must be an integer column, unique and non-NULL.
     """
-    valued = df.withColumn("_value", value)
-    linked = _exclusive_max(valued, order_col, "_value", "_before", 64)
-    return linked.select(*df.columns, F.greatest("_value", "_before").alias(name))
+    linked = exclusive_max(df.withColumn("_own", value), order_col, F.col("_own"), "_before")
+    return linked.select(*df.columns, F.greatest("_own", "_before").alias(name))

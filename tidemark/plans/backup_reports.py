@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.bloom import sizing, surely_absent
 from tidemark.operators.compare import is_same, is_stale, key_comparison
 from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_in, not_in_case
-from tidemark.operators.sequence import with_previous, with_running_max
+from tidemark.operators.sequence import exclusive_max, with_previous
 from tidemark.plans.period import close_month, previous_month
 from tidemark.sources.tables import TableSet
 
@@ -162,16 +162,15 @@ def backup_missing_key_ranges(spark: SparkSession, root: str) -> DataFrame:
             ).alias("missing"),
         )
     )
-    linked = with_previous(keys, KEY, carry=("missing",))
-    starts = F.when(
-        F.col("missing") & ~F.coalesce(F.col("prev_missing"), F.lit(False)), F.col(KEY)
-    )
-    runs = with_running_max(linked, KEY, starts, "run_start").where(F.col("missing"))
-    return runs.groupBy(F.col("run_start").alias("first_key")).agg(
+    # A run is the missing keys that share the same closest non-missing key below them.
+    barrier = F.when(~F.col("missing"), F.col(KEY))
+    runs = exclusive_max(keys, KEY, barrier, "_barrier").where(F.col("missing"))
+    return runs.groupBy("_barrier").agg(
+        F.min(KEY).alias("first_key"),
         F.max(KEY).alias("last_key"),
         F.count(F.lit(1)).alias("keys"),
         F.sum("rows").cast("bigint").alias("rows"),
-    )
+    ).drop("_barrier")
 
 
 def earnings_key_gaps(spark: SparkSession, root: str, min_jump: int = 1000) -> DataFrame:

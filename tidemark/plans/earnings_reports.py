@@ -61,3 +61,23 @@ def approx_distinct_staff_per_month(spark: SparkSession, root: str, rsd: float =
         F.approx_count_distinct("staff_no", rsd).cast("double").alias("distinct_staff"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def item_desc_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Item codes whose description is spelled more than one way, with the usual spelling.
+
+    Spellings differ by case, accents or blanks. ``usual_desc`` is the most
+    frequent spelling, the smallest text among equally frequent ones. Rows
+    are first counted per code and spelling, which combines map-side.
+    """
+    per_spelling = _earnings(spark, root).groupBy("item_code", "item_desc").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_spelling.groupBy("item_code")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("n").cast("bigint").alias("rows"),
+            F.min(F.struct((-F.col("n")).alias("_rank"), F.col("item_desc").alias("_desc"))).alias("_usual"),
+        )
+        .where(F.col("spellings") > 1)
+        .select("item_code", "spellings", "rows", F.col("_usual._desc").alias("usual_desc"))
+    )

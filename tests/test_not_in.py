@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.builders import pay_item, sorted_rows, table
-from tidemark.operators.not_in import exists_in, not_exists, not_in
+from tidemark.operators.not_in import exists_in, not_exists, not_in, not_in_by_keys
 
 CASES = {
     "empty right keeps every row, NULL keys too": ([1, 2, None, 2], []),
@@ -35,6 +35,17 @@ def test_not_in_matches_sql(spark, case):
     assert got == _sql_not_in(left, right)
 
 
+@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled rows", "broadcast keys"])
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_not_in_by_keys_matches_sql(spark, case, limit):
+    left, right = CASES[case]
+    live = table(spark, "earnings", [pay_item(k) for k in left])
+    backup = table(spark, "earnings_backup", [pay_item(k) for k in right])
+    result = not_in_by_keys(live, backup, "earning_id", broadcast_keys_limit=limit)
+    assert result.columns == live.columns
+    assert sorted((r.earning_id for r in result.collect()), key=repr) == _sql_not_in(left, right)
+
+
 def test_not_in_keeps_columns_and_order(spark):
     live = table(spark, "earnings", [pay_item(1, amount=None), pay_item(2)])
     backup = table(spark, "earnings_backup", [pay_item(2)])

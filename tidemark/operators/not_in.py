@@ -15,6 +15,7 @@ equi-join (which shuffles and spills like any join) and one scalar subquery,
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,44 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
     return with_key.unionByName(null_key)
 
 
+# Most missing keys whose set is broadcast to the row selection (about 16 bytes each in the
+# broadcast hash relation); beyond it the rows are selected with a shuffled join.
+BROADCAST_KEYS_LIMIT = 8_000_000
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder when it has one, else keep it on the executors."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def not_in_by_keys(
+    left: DataFrame, right: DataFrame, key: str, *, broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT
+) -> DataFrame:
+    """``not_in`` for a large ``left`` of which few rows qualify, such as a live table and its backup.
+
+    The keys of ``left`` that ``right`` lacks are found first, shuffling the
+    key columns only. That key set is materialised and counted; when it holds
+    at most ``broadcast_keys_limit`` keys it is broadcast to a semi join that
+    picks the rows out of ``left`` without shuffling them, otherwise a shuffled
+    semi join does. Same result as ``not_in``: repeats kept, NULL keys only
+    when ``right`` is empty.
+    """
+    right_keys = right.select(F.col(key).alias("_key"))
+    case = not_in_case(right_keys, "_key")
+    missing = _materialise(
+        distinct_keys(left, key, "_key")
+        .join(distinct_keys(right_keys, "_key"), "_key", "left_anti")
+        .where(case != F.lit(RIGHT_HAS_NULL))
+    )
+    lk = F.col(key)
+    keys = F.broadcast(missing) if missing.count() <= broadcast_keys_limit else missing
+    with_key = left.where(lk.isNotNull()).join(keys, lk == keys["_key"], "left_semi")
+    null_key = left.where(lk.isNull()).where(case == F.lit(RIGHT_EMPTY))
+    return with_key.unionByName(null_key)
+
+
 def not_exists(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``left`` whose ``key`` matches no ``right`` key (``NOT EXISTS``); NULL keys are kept."""
     keys = distinct_keys(right, right_key or key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import utc_month
 from tidemark.layouts import EARNINGS
-from tidemark.operators.not_in import not_in
+from tidemark.operators.not_in import not_in_by_keys
 from tidemark.sources.tables import Appended, TableSet, append_rows, create_table, read_table
 
 KEY = "earning_id"
@@ -27,7 +27,7 @@ def incremental_backup(
     """Append the live rows missing from the backup (SQL ``NOT IN`` on ``key``); return what was appended."""
     live = read_table(spark, live_path, layout)
     backup = read_table(spark, backup_path, layout)
-    return append_rows(not_in(live, backup, key), backup_path, layout)
+    return append_rows(not_in_by_keys(live, backup, key), backup_path, layout)
 
 
 def bootstrap_backup(spark: SparkSession, live_path: str, backup_path: str, layout=EARNINGS) -> Appended:

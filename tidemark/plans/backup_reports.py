@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.bloom import sizing, surely_absent
 from tidemark.operators.compare import is_same, is_stale, key_comparison
-from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_in, not_in_case
+from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_in_by_keys, not_in_case
 from tidemark.operators.sequence import exclusive_max, with_previous
 from tidemark.plans.period import close_month, previous_month
 from tidemark.sources.tables import TableSet
@@ -30,8 +30,8 @@ def _live_and_backup(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
 
 def missing_rows(live: DataFrame, backup: DataFrame) -> DataFrame:
-    """Earnings rows the backup lacks under ``NOT IN`` on the key."""
-    return not_in(live, backup, KEY)
+    """Earnings rows the backup lacks under ``NOT IN`` on the key; only key columns are shuffled."""
+    return not_in_by_keys(live, backup, KEY)
 
 
 def backup_missing_rows(spark: SparkSession, root: str) -> DataFrame:

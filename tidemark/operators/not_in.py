@@ -15,6 +15,8 @@ equi-join (which shuffles and spills like any join) and one scalar subquery,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +70,15 @@ BROADCAST_KEYS_LIMIT = 8_000_000
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder when it has one, else keep it on the executors."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute ``df`` once: written as a table in the session's checkpoint folder when it has one
+    (which cuts the lineage and survives lost executors), else persisted on the executors."""
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder.rstrip('/')}/tidemark-keys/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def not_in_by_keys(
@@ -80,24 +87,23 @@ def not_in_by_keys(
     """``not_in`` for a large ``left`` of which few rows qualify, such as a live table and its backup.
 
     The keys of ``left`` that ``right`` lacks are found first, shuffling the
-    key columns only. That key set is materialised and counted; when it holds
+    key columns only. That key set is written once and counted; when it holds
     at most ``broadcast_keys_limit`` keys it is broadcast to a semi join that
     picks the rows out of ``left`` without shuffling them, otherwise a shuffled
     semi join does. Same result as ``not_in``: repeats kept, NULL keys only
     when ``right`` is empty.
     """
     right_keys = right.select(F.col(key).alias("_key"))
-    case = not_in_case(right_keys, "_key")
+    stats = right_keys.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_key").isNull()).alias("nulls")).first()
+    if stats.rows == 0:
+        return left
+    if stats.nulls > 0:
+        return left.where(F.lit(False))
     missing = _materialise(
-        distinct_keys(left, key, "_key")
-        .join(distinct_keys(right_keys, "_key"), "_key", "left_anti")
-        .where(case != F.lit(RIGHT_HAS_NULL))
+        distinct_keys(left, key, "_key").join(distinct_keys(right_keys, "_key"), "_key", "left_anti")
     )
-    lk = F.col(key)
     keys = F.broadcast(missing) if missing.count() <= broadcast_keys_limit else missing
-    with_key = left.where(lk.isNotNull()).join(keys, lk == keys["_key"], "left_semi")
-    null_key = left.where(lk.isNull()).where(case == F.lit(RIGHT_EMPTY))
-    return with_key.unionByName(null_key)
+    return left.join(keys, F.col(key) == keys["_key"], "left_semi")
 
 
 def not_exists(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def test_approximate_missing_rows_are_a_subset_of_the_exact_ones(spark):
         approx = backup_missing_rows_approx(spark, root)
         n_exact, n_approx = exact.count(), approx.count()
         assert approx.exceptAll(exact).count() == 0
-        assert n_approx >= n_exact * 0.98
+        assert n_approx >= n_exact * 0.99
 
 
 def test_previous_key_and_running_max_across_buckets(spark):

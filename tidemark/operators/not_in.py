@@ -99,10 +99,28 @@ def not_in_by_keys(
         return left
     if stats.nulls > 0:
         return left.where(F.lit(False))
-    missing = _materialise(
-        distinct_keys(left, key, "_key").join(distinct_keys(right_keys, "_key"), "_key", "left_anti")
+    return not_exists_by_keys(left, right_keys, key, "_key", broadcast_keys_limit=broadcast_keys_limit)
+
+
+def not_exists_by_keys(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    right_key: str | None = None,
+    *,
+    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
+) -> DataFrame:
+    """Rows of ``left`` with a non-NULL ``key`` that no ``right`` key equals, for a large ``left``.
+
+    Only key columns are shuffled to find the absent keys; the key set is
+    written once and counted, then broadcast to a semi join that picks the
+    rows of ``left`` when it holds at most ``broadcast_keys_limit`` keys, or
+    joined with a shuffle when it is larger. Repeated rows are all kept.
+    """
+    absent = _materialise(
+        distinct_keys(left, key, "_key").join(distinct_keys(right, right_key or key, "_key"), "_key", "left_anti")
     )
-    keys = F.broadcast(missing) if missing.count() <= broadcast_keys_limit else missing
+    keys = F.broadcast(absent) if absent.count() <= broadcast_keys_limit else absent
     return left.join(keys, F.col(key) == keys["_key"], "left_semi")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.bloom import sizing, surely_absent
 from tidemark.operators.compare import is_same, is_stale, key_comparison
-from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_in_by_keys, not_in_case
+from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_exists_by_keys, not_in_by_keys, not_in_case
 from tidemark.operators.sequence import exclusive_max, with_previous
 from tidemark.plans.period import close_month, previous_month
 from tidemark.sources.tables import TableSet
@@ -93,10 +93,13 @@ def backup_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Backup rows whose key no longer exists in earnings (deleted from the live table)."""
+    """Backup rows whose key no longer exists in earnings (deleted from the live table).
+
+    Orphans are few, so their keys are found first and only those rows read
+    from the backup; the backup's rows are never shuffled whole.
+    """
     live, backup = _live_and_backup(spark, root)
-    keys = distinct_keys(live, KEY)
-    return backup.where(F.col(KEY).isNotNull()).join(keys, F.col(KEY) == keys["_key"], "left_anti")
+    return not_exists_by_keys(backup, live, KEY)
 
 
 def backup_stale_rows(spark: SparkSession, root: str) -> DataFrame:

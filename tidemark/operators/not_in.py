@@ -11,6 +11,11 @@ broadcasts the whole right side with no size check. Here the right side is
 every key ever backed up, so instead the rule is built from an ordinary
 equi-join (which shuffles and spills like any join) and one scalar subquery,
 ``not_in_case``, that tells the three cases apart.
+
+When few rows of a large left side qualify (a month's new rows against years
+of backup), ``not_in_by_keys`` and ``not_exists_by_keys`` first find the
+qualifying keys from the key columns alone, then pick those rows with a semi
+join that broadcasts the key set only after its size is counted.
 """
 
 from __future__ import annotations

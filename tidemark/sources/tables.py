@@ -34,16 +34,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds anything: checked on the local disk, or by listing it through Spark."""
-    import os
+    """Whether ``path`` (a file or a folder) exists, resolved as Spark resolves any read.
 
+    A path without a scheme means the cluster's default file system, so the
+    check lists it through Spark rather than looking at the driver's disk.
+    """
     from pyspark.errors import AnalysisException
 
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in local:
-        return os.path.exists(local)
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
         return True
     except AnalysisException:
         return False

@@ -72,8 +72,13 @@ class TableSet:
         return read_table(spark, self.path(name), schema)
 
 
-def spark_type_of_arrow(arrow_type) -> str:
-    """Spark SQL type name of a Parquet column, as Spark reads it."""
+def spark_type_of_arrow(arrow_type, physical_type: str | None = None) -> str:
+    """Spark SQL type name of a Parquet column, as Spark reads it.
+
+    ``physical_type`` is the column's Parquet storage type: Spark writes its
+    timestamps as INT96 by default, which pyarrow reports without a time zone
+    but Spark reads as ``timestamp``.
+    """
     import pyarrow as pa
     import pyarrow.types as pat
 
@@ -100,27 +105,42 @@ def spark_type_of_arrow(arrow_type) -> str:
     if pat.is_decimal(arrow_type):
         return f"decimal({arrow_type.precision},{arrow_type.scale})"
     if pat.is_timestamp(arrow_type):
-        return "timestamp" if arrow_type.tz is not None else "timestamp_ntz"
+        return "timestamp" if arrow_type.tz is not None or physical_type == "INT96" else "timestamp_ntz"
     if isinstance(arrow_type, pa.DataType):
         return str(arrow_type)
     return repr(arrow_type)
 
 
+# Hadoop's names for S3, which pyarrow knows as s3://.
+_S3_ALIASES = ("s3a://", "s3n://")
+
+
+def _arrow_location(path: str):
+    """The pyarrow file system and path of a file Spark listed."""
+    from pyarrow import fs
+
+    for alias in _S3_ALIASES:
+        if path.startswith(alias):
+            path = "s3://" + path[len(alias):]
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return None, path[len("file:") :] if path.startswith("file:") else path
+
+
 def _footer_problems(expected: list[tuple[str, str]]):
     """Build a mapInPandas function that reports how each file's footer differs."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
-        from pyarrow import fs
 
         for batch in batches:
             problems = []
             for path in batch["path"]:
-                filesystem, local = fs.FileSystem.from_uri(path) if "://" in path else (None, path)
-                if local.startswith("file:"):
-                    local = local[len("file:") :]
-                schema = pq.read_schema(local, filesystem=filesystem)
-                actual = [(f.name, spark_type_of_arrow(f.type)) for f in schema]
+                filesystem, local = _arrow_location(path)
+                footer = pq.ParquetFile(local, filesystem=filesystem)
+                stored = footer.schema
+                physical = {stored.column(i).path: stored.column(i).physical_type for i in range(len(stored))}
+                actual = [(f.name, spark_type_of_arrow(f.type, physical.get(f.name))) for f in footer.schema_arrow]
                 problem = None
                 if actual != expected:
                     problem = f"columns {actual} differ from the declared {expected}"

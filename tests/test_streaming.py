@@ -117,3 +117,17 @@ def test_status_stream_final_state_equals_batch_sync(spark, scratch):
     got = stream.latest(spark)
     assert got.columns == STAFF.names
     assert sorted_rows(got) == sorted_rows(want.rows)
+
+
+def test_backup_stream_on_the_live_table_picks_up_new_loads(spark, scratch):
+    feed = [pay_item(30, month=DECEMBER, at=AT), pay_item(31, month=DECEMBER, run=SUPPLEMENTARY, at=AT)]
+    tables = TableSet(
+        write_tables(spark, scratch, earnings=[pay_item(1), pay_item(2)], earnings_backup=[pay_item(1)], payroll_feed=feed)
+    )
+    checkpoint = f"{scratch}/checkpoint"
+    first = _finish(start_backup_stream(spark, tables.path("earnings"), tables.path("earnings_backup"), checkpoint))
+    assert [r.earning_id for r in first.appended(spark).collect()] == [2]
+    loaded = import_runs(spark, tables, CLOSE_ORDER, DECEMBER)
+    later = _finish(start_backup_stream(spark, tables.path("earnings"), tables.path("earnings_backup"), checkpoint))
+    assert sorted(r.earning_id for r in later.appended(spark).collect()) == [2, 30, 31]
+    assert sorted(r.earning_id for r in loaded.rows.collect()) == [30, 31]

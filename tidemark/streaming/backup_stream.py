@@ -32,10 +32,12 @@ from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_PLAIN, not_exists, not_
 from tidemark.sources.tables import append_rows, exists
 from tidemark.streaming.baseline import (
     batch_load_id,
+    file_stream,
     read_baseline,
     record_baseline,
     stream_loads,
     stream_tag,
+    with_trigger,
 )
 
 KEY = "earning_id"
@@ -94,13 +96,10 @@ def start_backup_stream(
             delta = batch.where(F.lit(False))
         append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
 
-    reader = spark.readStream.schema(EARNINGS).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(live_path).writeStream.foreachBatch(append_batch).option(
-        "checkpointLocation", f"{checkpoint.rstrip('/')}/stream"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
+    writer = (
+        file_stream(spark, live_path, EARNINGS, max_files_per_trigger)
+        .writeStream.foreachBatch(append_batch)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
     )
+    writer = with_trigger(writer, available_now, processing_time)
     return BackupStream(writer.start(), backup_path, tag)

@@ -16,6 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.sources.tables import exists, read_table
 
@@ -77,3 +78,18 @@ def earlier_loads(spark: SparkSession, target: str, tag: str, schema: T.StructTy
         .where(F.col("batch") < F.lit(batch_id))
         .drop("batch")
     )
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """``path`` read as a stream of Parquet files, subfolders included, with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+    """Take what has arrived and stop (``available_now``), or run every ``processing_time``."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time or "1 minute")

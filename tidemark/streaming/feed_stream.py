@@ -39,11 +39,13 @@ from tidemark.operators.not_in import not_exists
 from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
     batch_load_id,
+    file_stream,
     earlier_loads,
     read_baseline,
     record_baseline,
     stream_loads,
     stream_tag,
+    with_trigger,
 )
 
 KEY = "earning_id"
@@ -147,13 +149,10 @@ def start_feed_stream(
         )
         append_rows(rows, earnings_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
 
-    reader = spark.readStream.schema(stored.schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(feed_path).writeStream.foreachBatch(load_batch).option(
-        "checkpointLocation", f"{checkpoint.rstrip('/')}/stream"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
+    writer = (
+        file_stream(spark, feed_path, stored.schema, max_files_per_trigger)
+        .writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
     )
+    writer = with_trigger(writer, available_now, processing_time)
     return FeedStream(writer.start(), earnings_path, tag, check)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.layouts import HR_STATUS, STAFF
 from tidemark.operators.status import STAFF_KEY, match_status, synced
 from tidemark.sources.tables import exists, read_table
+from tidemark.streaming.baseline import file_stream, with_trigger
 
 SNAPSHOT_BATCH = re.compile(r"/batch=(\d+)/")
 
@@ -88,16 +89,11 @@ def start_status_stream(
         snapshot = synced(match_status(staff, reduced), staff.columns)
         snapshot.write.mode("overwrite").parquet(f"{snapshots_path.rstrip('/')}/batch={batch_id:012d}")
 
-    reader = spark.readStream.schema(HR_STATUS).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        reduce_status(reader.parquet(hr_status_path))
+        reduce_status(file_stream(spark, hr_status_path, HR_STATUS, max_files_per_trigger))
         .writeStream.outputMode("complete")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
-    )
+    writer = with_trigger(writer, available_now, processing_time)
     return StatusStream(writer.start(), snapshots_path)

@@ -86,15 +86,18 @@ def start_backup_stream(
     tag = stream_tag(checkpoint)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        if case == RIGHT_PLAIN:
-            rows = batch.where(F.col(KEY).isNotNull())
+        if case != RIGHT_PLAIN:
+            delta = batch if case == RIGHT_EMPTY else batch.where(F.lit(False))
+            append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+            return
+        # The batch is read for its key range and again for the rows: keep it for both.
+        rows = batch.where(F.col(KEY).isNotNull()).persist()
+        try:
             start_keys = loaded_keys(read_baseline(batch.sparkSession, files, EARNINGS), rows, KEY)
             delta = not_exists(rows, start_keys, KEY)
-        elif case == RIGHT_EMPTY:
-            delta = batch
-        else:
-            delta = batch.where(F.lit(False))
-        append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+            append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+        finally:
+            rows.unpersist()
 
     writer = (
         file_stream(spark, live_path, EARNINGS, max_files_per_trigger)

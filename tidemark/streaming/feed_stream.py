@@ -140,14 +140,19 @@ def start_feed_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = stream_batch_rows(
-            batch,
-            read_baseline(session, files, EARNINGS),
-            earlier_loads(session, earnings_path, tag, EARNINGS, batch_id),
-            pay_month,
-            run_order,
-        )
-        append_rows(rows, earnings_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+        # The batch is read for its key range and again for the rows: keep it for both.
+        kept = batch.persist()
+        try:
+            rows = stream_batch_rows(
+                kept,
+                read_baseline(session, files, EARNINGS),
+                earlier_loads(session, earnings_path, tag, EARNINGS, batch_id),
+                pay_month,
+                run_order,
+            )
+            append_rows(rows, earnings_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+        finally:
+            kept.unpersist()
 
     writer = (
         file_stream(spark, feed_path, stored.schema, max_files_per_trigger)

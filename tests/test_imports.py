@@ -1,6 +1,7 @@
 """Import jobs: which feed rows load, in which run, and what a rerun or a failed check does."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -73,3 +74,33 @@ def test_unknown_run_type_is_an_error(spark):
     with pytest.raises(ValueError):
         select_run(feed, DECEMBER, 3)
     assert sorted_rows(select_run(feed, DECEMBER, THIRTEENTH).select("earning_id")) == [(40,)]
+
+
+def _text_amount_feed(spark, root, amounts):
+    """A feed whose amount column arrives as text (made-up values)."""
+    rows = [pay_item(70 + i, month=DECEMBER, amount="1.00", at=AT) for i in range(len(amounts))]
+    feed = table(spark, "payroll_feed", rows).drop("amount")
+    text = spark.createDataFrame([(70 + i, a) for i, a in enumerate(amounts)], "earning_id bigint, amount string")
+    ordered = feed.join(text, "earning_id").select(
+        "earning_id", "staff_no", "pay_month", "run_type", "item_code", "item_desc", "entry_kind", "amount", "body_code", "extracted_at"
+    )
+    ordered.coalesce(1).write.parquet(f"{root}/payroll_feed.parquet")
+
+
+def test_text_amounts_that_all_convert_import(spark, scratch):
+    root = write_tables(spark, scratch, earnings=EARNINGS_ROWS)
+    _text_amount_feed(spark, root, [" 12.50 ", "-3", None])
+    result = import_runs(spark, TableSet(root), (MONTHLY,), DECEMBER)
+    assert not result.blocked
+    assert [row[4] for row in result.check.rows][7] == "string"
+    assert sorted((r.earning_id, r.amount) for r in result.rows.collect()) == [
+        (70, Decimal("12.50")), (71, Decimal("-3.00")), (72, None)
+    ]
+
+
+def test_one_text_amount_that_does_not_convert_blocks(spark, scratch):
+    root = write_tables(spark, scratch, earnings=EARNINGS_ROWS)
+    _text_amount_feed(spark, root, ["12.50", "n/a"])
+    result = import_runs(spark, TableSet(root), (MONTHLY,), DECEMBER)
+    assert result.blocked and result.check.blocking_positions == [8]
+    assert read_table(spark, f"{root}/earnings.parquet", EARNINGS).count() == 2

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import DECEMBER, STAGING, hr_row, pay_item, sorted_rows, staff_row, table, write_tables
 from tidemark.layouts import MONTHLY, STAFF, SUPPLEMENTARY
@@ -131,3 +132,37 @@ def test_backup_stream_on_the_live_table_picks_up_new_loads(spark, scratch):
     later = _finish(start_backup_stream(spark, tables.path("earnings"), tables.path("earnings_backup"), checkpoint))
     assert sorted(r.earning_id for r in later.appended(spark).collect()) == [2, 30, 31]
     assert sorted(r.earning_id for r in loaded.rows.collect()) == [30, 31]
+
+
+def _text_amount_rows(spark, keys_and_amounts):
+    """Made-up December feed rows whose amount column is text."""
+    rows = [pay_item(k, month=DECEMBER, at=AT) for k, _ in keys_and_amounts]
+    amounts = spark.createDataFrame(list(keys_and_amounts), "earning_id bigint, amount string")
+    return table(spark, "payroll_feed", rows).drop("amount").join(amounts, "earning_id").select(*STAGING_NAMES)
+
+
+STAGING_NAMES = [name for _, name, _ in STAGING]
+
+
+def test_feed_stream_converts_text_and_stops_on_a_bad_value(spark, scratch):
+    root = write_tables(spark, scratch, earnings=[pay_item(1)])
+    layout = table(spark, "staging_layout", STAGING)
+    incoming, checkpoint = f"{scratch}/incoming", f"{scratch}/checkpoint"
+    _text_amount_rows(spark, [(40, " 7.25 "), (41, "-1")]).coalesce(1).write.parquet(f"{incoming}/a")
+
+    def start(**trigger):
+        return start_feed_stream(
+            spark, incoming, f"{root}/earnings.parquet", layout, checkpoint, DECEMBER, CLOSE_ORDER, **trigger
+        )
+
+    running = start(available_now=False, processing_time="1 second")
+    running.query.processAllAvailable()
+    assert sorted((r.earning_id, str(r.amount)) for r in running.appended(spark).collect()) == [(40, "7.25"), (41, "-1.00")]
+    # A file arriving while the stream runs, with a value that does not convert, stops it.
+    _text_amount_rows(spark, [(42, "n/a")]).coalesce(1).write.parquet(f"{incoming}/b")
+    with pytest.raises(StreamingQueryException, match="do not convert"):
+        running.query.awaitTermination(120)
+    assert sorted(r.earning_id for r in running.appended(spark).collect()) == [40, 41]
+    # A restart checks the files again and refuses before writing.
+    with pytest.raises(LayoutCheckError):
+        start()

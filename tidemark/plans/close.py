@@ -24,7 +24,7 @@ from tidemark.operators.not_in import not_in
 from tidemark.operators.status import match_status, status_by_staff
 from tidemark.plans import audit
 from tidemark.plans.backup import incremental_backup
-from tidemark.plans.feed_reports import feed_check
+from tidemark.plans.feed_reports import checked_extract, feed_check
 from tidemark.plans.imports import load_run
 from tidemark.plans.period import close_month
 from tidemark.plans.sync import termination_sync
@@ -71,7 +71,9 @@ class MonthlyClose:
         return incremental_backup(self.spark, t.path("earnings"), t.path("earnings_backup")).count
 
     def import_run(self, run_type: int) -> int:
-        feed = self.tables.read(self.spark, "payroll_feed")
+        feed, check = checked_extract(self.spark, self.tables)
+        if check.blocks:
+            raise ValueError(f"the extract's columns at positions {check.blocking_positions} block the import")
         return load_run(self.spark, self.tables, feed, self.month, run_type).count
 
     def sync(self) -> int:
@@ -120,8 +122,10 @@ class MonthlyClose:
 
         order = dict(self.steps)
         parts = [counted(not_in(earnings, t.read(spark, "earnings_backup"), "earning_id"), "backup", 1)]
-        blocked = feed_check(spark, t).blocks
-        plans = planned_loads(t.read(spark, "payroll_feed"), earnings, self.month, self.run_types)
+        source, check = checked_extract(spark, t)
+        blocked = check.blocks
+        feed = source if source is not None else earnings.where(F.lit(False))
+        plans = planned_loads(feed, earnings, self.month, self.run_types)
         for rt, rows in plans:
             step = f"import_{RUN_NAMES[rt]}"
             parts.append(counted(rows.where(F.lit(not blocked)), step, order[step]))

@@ -137,16 +137,33 @@ def feed_check(spark: SparkSession, tables: TableSet) -> CheckResult:
     return check_columns(tables.read(spark, "payroll_feed", declared=False), expected)
 
 
+def checked_extract(spark: SparkSession, tables: TableSet) -> tuple[DataFrame | None, CheckResult]:
+    """The HR extract as an import loads it, and its column check.
+
+    The extract is read as stored and checked; when the check passes, its
+    columns are converted by position to the staging names and types with
+    the same strict rules the check applied (a no-op for columns that already
+    have the staging type). When the check blocks there is nothing to load
+    and the first value is None.
+    """
+    expected = staging_columns(tables.read(spark, "staging_layout"))
+    stored = tables.read(spark, "payroll_feed", declared=False)
+    check = check_columns(stored, expected)
+    if check.blocks:
+        return None, check
+    converted, _ = staging_conversion(stored, expected)
+    return converted.drop("_bad_columns", "_first"), check
+
+
 def import_counts_by_body(spark: SparkSession, root: str) -> DataFrame:
     """Rows and amount the closing month's import of all runs would add, per public body and run type."""
     tables = TableSet(root)
     schema = "body_code string, run_type int, body_name string, rows bigint, amount decimal(28,2)"
-    if feed_check(spark, tables).blocks:
+    source, check = checked_extract(spark, tables)
+    if check.blocks:
         return spark.createDataFrame([], schema)
     month = close_month(spark, tables)
-    plans = planned_loads(
-        tables.read(spark, "payroll_feed"), tables.read(spark, "earnings"), month, CLOSE_ORDER
-    )
+    plans = planned_loads(source, tables.read(spark, "earnings"), month, CLOSE_ORDER)
     rows = plans[0][1]
     for _, more in plans[1:]:
         rows = rows.unionByName(more)

@@ -2,6 +2,7 @@
 
 Before the first write, the extract's stored columns are checked against the
 staging layout; a failing check stops the job before anything is written.
+Values are converted to the staging types by the check's strict rules.
 Each micro-batch then loads the rows of the month's runs that the batch
 import would load:
 
@@ -36,6 +37,7 @@ from tidemark.layouts import EARNINGS, check_run_type
 from tidemark.operators.column_check import CheckResult, check_columns, staging_columns
 from tidemark.operators.imports import loaded_keys
 from tidemark.operators.not_in import not_exists
+from tidemark.plans.feed_reports import staging_conversion
 from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
     batch_load_id,
@@ -132,9 +134,13 @@ def start_feed_stream(
     for rt in run_order:
         check_run_type(rt)
     stored = read_table(spark, feed_path)
-    check = check_columns(stored, staging_columns(staging_layout))
+    expected = staging_columns(staging_layout)
+    check = check_columns(stored, expected)
     if check.blocks:
         raise LayoutCheckError(check)
+    # Stored types that differ from the staging layout are converted by the strict rules; a
+    # later file holding a value that does not convert stops the stream instead of loading NULL.
+    converts = any(row[5] == "type_mismatch" for row in check.rows)
     files = record_baseline(spark, checkpoint, earnings_path)
     tag = stream_tag(checkpoint)
 
@@ -143,8 +149,11 @@ def start_feed_stream(
         # The batch is read for its key range and again for the rows: keep it for both.
         kept = batch.persist()
         try:
+            converted, _ = staging_conversion(kept, expected)
+            if converts and converted.where(F.size("_bad_columns") > 0).limit(1).count():
+                raise ValueError(f"micro-batch {batch_id} holds values that do not convert to the staging layout")
             rows = stream_batch_rows(
-                kept,
+                converted.drop("_bad_columns", "_first"),
                 read_baseline(session, files, EARNINGS),
                 earlier_loads(session, earnings_path, tag, EARNINGS, batch_id),
                 pay_month,

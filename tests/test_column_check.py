@@ -62,3 +62,8 @@ def test_type_mismatch_blocks_only_with_unconvertible_values(spark):
 def test_strict_conversion(spark, text, type_name, value):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(convert_text(F.col("t"), type_name).alias("v")).first().v == value
+
+
+def test_two_swapped_columns_give_two_name_mismatches(spark):
+    swapped = spark.createDataFrame([(2, 1, dt.date(2026, 12, 1))], "staff_no bigint, earning_id bigint, pay_month date")
+    assert _statuses(swapped) == [(1, "name_mismatch", None, True), (2, "name_mismatch", None, True), (3, "ok", 0, False)]

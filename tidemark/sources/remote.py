@@ -65,9 +65,14 @@ def read_hr_status_remote(
         **jdbc_partition_options(lower, upper, partitions, staff_column),
         **props,
     }
-    raw = spark.read.format("jdbc").options(**options).load()
+    return as_hr_status(spark.read.format("jdbc").options(**options).load(), view)
+
+
+def as_hr_status(raw: DataFrame, source: str = "the view") -> DataFrame:
+    """``raw``'s columns bound by position to the HR status layout, names and types."""
     if len(raw.columns) != len(HR_STATUS.fields):
-        raise ValueError(f"view {view} has {len(raw.columns)} columns; the HR status layout has {len(HR_STATUS.fields)}")
-    return raw.select(
-        *[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(raw.columns, HR_STATUS.fields)]
+        raise ValueError(f"{source} has {len(raw.columns)} columns; the HR status layout has {len(HR_STATUS.fields)}")
+    slots = [f"_c{i}" for i in range(len(raw.columns))]
+    return raw.toDF(*slots).select(
+        *[F.col(slot).cast(f.dataType).alias(f.name) for slot, f in zip(slots, HR_STATUS.fields)]
     )

@@ -68,3 +68,12 @@ def test_restart_after_stop_finishes_without_repeats(spark, scratch):
         )
     third = MonthlyClose(spark, stopped, DECEMBER).run()
     assert [n for _, _, n in _audit(third)] == [0, 0, 0, 0]
+
+
+def test_audit_history_reports_each_step_once(spark, scratch):
+    tables = _tables(spark, f"{scratch}/h")
+    assert audit.audit_history(spark, tables.root).count() == 0
+    MonthlyClose(spark, tables, DECEMBER).run()
+    MonthlyClose(spark, tables, DECEMBER).run()
+    history = sorted((r.step_order, r.step, r.records, r.done, r.rows_affected) for r in audit.audit_history(spark, tables.root).collect())
+    assert history == [(order, step, 1, 1, n) for step, order, n in EXPECTED]

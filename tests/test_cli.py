@@ -42,4 +42,4 @@ def test_backup_import_and_sync_commands(spark, scratch, capsys):
 
 def test_every_report_is_reachable():
     names = _reports()
-    assert {"backup_missing_rows", "backup_reconciliation", "staging_column_check", "termination_preview", "close_preview"} <= set(names)
+    assert {"audit_history", "backup_missing_rows", "backup_reconciliation", "staging_column_check", "termination_preview", "close_preview"} <= set(names)

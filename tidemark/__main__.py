@@ -21,14 +21,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidemark.layouts import RUN_NAMES
-from tidemark.plans import backup_reports, close, earnings_reports, feed_reports, staff_reports
+from tidemark.plans import audit, backup_reports, close, earnings_reports, feed_reports, staff_reports
 from tidemark.plans.backup import incremental_backup
 from tidemark.plans.close import DEFAULT_RUNS, MonthlyClose
 from tidemark.plans.imports import import_runs
 from tidemark.plans.sync import termination_sync
 from tidemark.sources.tables import TableSet
 
-REPORT_MODULES = (backup_reports, earnings_reports, feed_reports, staff_reports)
+REPORT_MODULES = (audit, backup_reports, earnings_reports, feed_reports, staff_reports)
 
 
 def _runs(text: str) -> tuple[int, ...]:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import hr_row, sorted_rows, staff_row, write_tables
 from tidemark.layouts import STAFF
-from tidemark.plans.sync import TerminationConflictError, termination_sync
+from tidemark.plans.sync import TerminationConflictError, snapshot_changes, termination_sync
 from tidemark.sources.tables import exists, read_table
 
 OLD = dt.date(2020, 5, 5)
@@ -66,3 +66,18 @@ def test_strict_sync_passes_without_conflicts(spark, scratch):
     root = write_tables(spark, scratch, staff=STAFF_ROWS[:2], hr_status=[hr_row(100, D1), hr_row(100, D1)])
     result = _sync(spark, root, f"{scratch}/strict", on_conflict="error")
     assert read_table(spark, result.path, STAFF).count() == 2
+
+
+def test_snapshot_changes_lists_each_kind(spark, scratch):
+    before = [staff_row(1, 100, dismissal=None), staff_row(2, 200, dismissal=OLD), staff_row(3, 300, dismissal=OLD),
+              staff_row(4, 400, dismissal=D1), staff_row(5, 500, dismissal=OLD)]
+    after = [staff_row(1, 100, dismissal=D1), staff_row(2, 200, dismissal=None), staff_row(3, 300, dismissal=D2),
+             staff_row(4, 400, dismissal=D1), staff_row(6, 600, dismissal=None)]
+    write_tables(spark, f"{scratch}/a", staff=before)
+    write_tables(spark, f"{scratch}/b", staff=after)
+    got = {r.staff_id: (r.old_date, r.new_date, r.change) for r in snapshot_changes(
+        spark, f"{scratch}/a/staff.parquet", f"{scratch}/b/staff.parquet").collect()}
+    assert got == {
+        1: (None, D1, "set"), 2: (OLD, None, "clear"), 3: (OLD, D2, "overwrite"),
+        5: (OLD, None, "removed"), 6: (None, None, "added"),
+    }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.layouts import HR_STATUS, STAFF
-from tidemark.operators.status import conflicts, match_status, status_by_staff, synced
+from tidemark.operators.status import change_kind, conflicts, match_status, status_by_staff, synced
 from tidemark.sources.tables import read_table, write_snapshot
 
 # How many conflicting staff numbers an error message names.
@@ -74,3 +74,32 @@ def termination_sync(
     matched = match_status(staff, status).observe(observation, F.count_if(F.col("_matched")).alias("matched"))
     rows = write_snapshot(synced(matched, staff.columns), snapshot_path)
     return SyncResult(rows, int(observation.get.get("matched", 0)), snapshot_path)
+
+
+def snapshot_changes(spark: SparkSession, before_path: str, after_path: str) -> DataFrame:
+    """Staff rows whose dismissal date differs between two snapshots of the staff table.
+
+    Rows pair on ``staff_id``, the table's unique key. ``change`` is ``set``,
+    ``overwrite`` or ``clear`` for a row in both, and ``added`` or ``removed``
+    for a row only one snapshot holds. Both snapshots are shuffled once by key.
+    """
+    before = read_table(spark, before_path, STAFF).select(
+        F.col("staff_id").alias("_before_id"), F.col("staff_no").alias("_before_no"), F.col("dismissal_date").alias("old_date")
+    )
+    after = read_table(spark, after_path, STAFF).select(
+        F.col("staff_id").alias("_after_id"), F.col("staff_no").alias("_after_no"), F.col("dismissal_date").alias("new_date")
+    )
+    joined = before.join(after, F.col("_before_id") == F.col("_after_id"), "full")
+    old, new = F.col("old_date"), F.col("new_date")
+    change = (
+        F.when(F.col("_after_id").isNull(), F.lit("removed"))
+        .when(F.col("_before_id").isNull(), F.lit("added"))
+        .otherwise(change_kind(old, new))
+    )
+    return joined.where(change != "same").select(
+        F.coalesce("_before_id", "_after_id").alias("staff_id"),
+        F.coalesce("_after_no", "_before_no").alias("staff_no"),
+        old,
+        new,
+        change.alias("change"),
+    )

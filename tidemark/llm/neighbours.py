@@ -23,10 +23,12 @@ from tidemark.llm.corpus import read_table
 K = 20
 #: Every vector whose id this divides is a query.
 QUERY_STEP = 20
-VECTORS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 4_096
-#: Standard errors that an estimate may be off by.
-BOUND = 2.2
+#: Size of a block of vectors, in components, and of a block of queries. The more
+#: vectors a block has, the sooner its best ones rule out the others.
+COMPONENTS_PER_BLOCK = 1 << 22
+QUERIES_PER_BLOCK = 512
+#: Standard errors that an estimate may be off by: 95 of 100 vectors stay within.
+BOUND = 1.6
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -51,20 +53,29 @@ class RotatedCodes:
     def estimate(self, queries: np.ndarray) -> np.ndarray:
         """Estimated inner products, a row a query."""
         turned = (queries @ self.turn).astype(np.float32)
-        signs = np.unpackbits(self.bits, axis=1, count=self.size).astype(np.float32)
-        return (2 * turned @ signs.T - turned.sum(axis=1, keepdims=True)) * self.scale
+        found = np.empty((len(queries), len(self.bits)), np.float32)
+        for start in range(0, len(self.bits), 4096):  # small enough to stay in the processor's cache
+            part = slice(start, start + 4096)
+            signs = np.unpackbits(self.bits[part], axis=1, count=self.size).astype(np.float32)
+            found[:, part] = turned @ (2 * signs - 1).T * self.scale[part]
+        return found
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's k nearest of some vectors; its own vector is no candidate."""
     codes, found = RotatedCodes(vectors), []
+    rough, reach = vectors.astype(np.float32), np.sqrt((vectors**2).sum(axis=1).max())
+    slack = (BOUND * codes.error).astype(np.float32)
     for start in range(0, len(queries), 128):
         block = queries[start : start + 128]
         for query, own, guess in zip(block, query_ids[start : start + 128], codes.estimate(block)):
             guess[ids == own] = -np.inf
             top = np.argpartition(-guess, min(k, len(guess)) - 1)[:k]
             mark = (vectors[top] * query).sum(axis=1).min() if len(guess) > k and np.isfinite(guess[top]).all() else -np.inf
-            near = np.flatnonzero((guess + BOUND * codes.error * np.sqrt((query**2).sum()) >= mark) & (ids != own))
+            near = np.flatnonzero(guess + slack * np.float32(np.sqrt((query**2).sum())) >= mark)
+            near = near[ids[near] != own]
+            # Single precision rules out most of them; the rest is worked out in full.
+            near = near[rough.take(near, axis=0) @ query.astype(np.float32) >= mark - 1e-4 * reach * np.sqrt((query**2).sum())]
             score = (vectors[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -score))[:k]
             found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near][best], "score": score[best]}))
@@ -78,7 +89,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     part, nor do those of another length than most, nor rows without an id. Of
     rows that share an id the smallest vector counts.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     ok = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select("vec_id", vector.alias("vector")).where(F.col("vec_id").isNotNull() & ok)
     rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -93,7 +104,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     A query with fewer candidates gets them all; without queries or vectors the
     result is empty.
     """
-    across = -(-vectors.count() // VECTORS_PER_BLOCK)
+    size = vectors.agg(F.sum(F.size("vector"))).head()[0] or 0
+    across = -(-size // COMPONENTS_PER_BLOCK)
     down = -(-queries.count() // QUERIES_PER_BLOCK)
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
@@ -103,7 +115,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     def pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return search(np.zeros((0, 1)), np.zeros(0), np.ones((1, 1)), np.zeros(1), k)
-        return search(np.stack(left["vector"]), left["vec_id"].to_numpy(), np.stack(right["vector"]), right["vec_id"].to_numpy(), k)
+        return search(np.stack(left["vector"]).astype(float), left["vec_id"].to_numpy(), np.stack(right["vector"]).astype(float), right["vec_id"].to_numpy(), k)
 
     found = (
         dealt(queries, "down", down, "across", across)

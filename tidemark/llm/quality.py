@@ -23,6 +23,8 @@ from tidemark.llm.corpus import fold, labelled_sample, read_table, whole_text
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
+#: Weights of a text's features are stored in half precision, this many times as large.
+SCALE = 1024
 NGRAMS = (3, 4, 5)
 #: Most labelled texts the classifier learns from.
 MAX_TRAINING_ROWS = 3000
@@ -48,14 +50,14 @@ def words_and_repeats(text: str) -> tuple[list[str], int]:
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A text's average over its words, as buckets and weights that add up to 1."""
+    """A text's average over its words, as buckets and weights that add up to ``SCALE``."""
     words, repeats = words_and_repeats(text)
     weights = np.zeros(BUCKETS)
     for word, count in (Counter(words) + Counter({AGAIN: repeats})).items():
         own = features(word)
         np.add.at(weights, own, count / len(own))
     found = np.flatnonzero(weights)
-    return found.astype(np.int32), (weights[found] / (len(words) + repeats or 1)).astype(np.float32)
+    return found.astype(np.uint16), (SCALE * weights[found] / (len(words) + repeats or 1)).astype(np.float16)
 
 
 class QualityModel:
@@ -76,6 +78,7 @@ class QualityModel:
                 order = dice.permutation(len(rows))
             found, weights, label = rows[order[step % len(rows)]]
             rate = RATE * (1 - step / steps)
+            weights = weights.astype(np.float32) / SCALE
             average = weights @ vectors[found]
             logits = average @ layer + bias
             error = np.exp(logits - logits.max())
@@ -114,14 +117,13 @@ class WordScores(dict):
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
     """The classifier of ``labels.quality``, learnt from at most ``max_rows`` labelled texts."""
 
-    @F.pandas_udf("buckets array<int>, weights array<float>")
+    @F.pandas_udf("buckets binary, weights binary")
     def featurise(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_features(t) for t in texts], columns=["buckets", "weights"])
+        return pd.DataFrame([[a.tobytes() for a in text_features(t)] for t in texts], columns=["buckets", "weights"])
 
     rows = labelled_sample(docs, labels, "quality", max_rows).select("label", featurise("text").alias("f"))
-    found = rows.select("label", "f.buckets", "f.weights").toPandas().sort_values("label", kind="stable")
-    rows = [(np.asarray(b), np.asarray(w), int(y > 0)) for y, b, w in found.itertuples(index=False)]
-    rows.sort(key=lambda r: (r[2], len(r[0]), r[0].tobytes(), r[1].tobytes()))
+    found = sorted((r.label > 0, r.f.buckets, r.f.weights) for r in rows.select("label", featurise("text").alias("f")).toLocalIterator())
+    rows = [(np.frombuffer(b, np.uint16), np.frombuffer(w, np.float16), int(y)) for y, b, w in found]
     return QualityModel.train(rows) if rows else QualityModel(np.zeros(BUCKETS), 0.0)
 
 

@@ -146,21 +146,22 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray, dice: np.ra
     common = np.argsort(-seen, kind="stable")[: LANDMARKS * 3 // 4]
     landmarks = [positive[i] for i in common] + [negative[i] for i in dice.choice(m, min(m, LANDMARKS // 4), replace=False)]
     parts, norms = subsequences(landmarks)
-    space = np.zeros((BUCKETS, len(landmarks)), np.float32)
+    parts = list(parts)
+    used = np.unique(np.concatenate([bucket for _, bucket, _ in parts]))  # others have no weight in any landmark
+    place = np.full(BUCKETS, -1)
+    place[used] = np.arange(len(used))
+    space = np.zeros((len(used), len(landmarks)), np.float32)
     for number, bucket, weight in parts:
-        np.add.at(space, (bucket, number), weight / norms[number])
-    used = np.flatnonzero(space.any(axis=1))  # other subsequences have no weight in any landmark
-    values, axes = np.linalg.eigh((space[used].T @ space[used]).astype(float))
+        np.add.at(space, (place[bucket], number), weight / norms[number])
+    values, axes = np.linalg.eigh((space.T @ space).astype(float))
     keep = values > 1e-6
     whiten = axes[:, keep] / np.sqrt(values[keep])
 
     parts, norms = subsequences(positive + negative)
     kernel = np.zeros((n + m, len(landmarks)), np.float32)
-    place = np.full(BUCKETS, -1)
-    place[used] = np.arange(len(used))
     for number, bucket, weight in parts:
         shared = place[bucket] >= 0
-        np.add.at(kernel, number[shared], weight * space[bucket[shared]])
+        np.add.at(kernel, number[shared], weight * space[place[bucket[shared]]])
     kernel /= norms[:, None]
     x = np.hstack([kernel @ whiten, np.ones((n + m, 1))])
     y = np.r_[np.ones(n), -np.ones(m)]
@@ -170,7 +171,9 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray, dice: np.ra
     for step in range(1, 401):  # subgradient steps on the squared hinge
         slack = np.maximum(0, 1 - y * (x @ w))
         w -= 2.0 / (1 + step / 100) * (1e-3 * w - x.T @ (cost * y * slack))
-    return ToxicityModel(space @ (whiten @ w[:-1]), float(w[-1]))
+    weights = np.zeros(BUCKETS)
+    weights[used] = space @ (whiten @ w[:-1])
+    return ToxicityModel(weights, float(w[-1]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:

@@ -122,7 +122,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
         return pd.DataFrame([[a.tobytes() for a in text_features(t)] for t in texts], columns=["buckets", "weights"])
 
     rows = labelled_sample(docs, labels, "quality", max_rows).select("label", featurise("text").alias("f"))
-    found = sorted((r.label > 0, r.f.buckets, r.f.weights) for r in rows.select("label", featurise("text").alias("f")).toLocalIterator())
+    found = sorted((r.label > 0, r.f.buckets, r.f.weights) for r in rows.toLocalIterator())
     rows = [(np.frombuffer(b, np.uint16), np.frombuffer(w, np.float16), int(y)) for y, b, w in found]
     return QualityModel.train(rows) if rows else QualityModel(np.zeros(BUCKETS), 0.0)
 

@@ -33,15 +33,33 @@ RATE = 0.5
 THRESHOLD = 0.7
 #: Words a worker remembers before it starts anew.
 REMEMBERED = 300_000
+#: Texts scored at once.
+BLOCK = 500
 #: Stands for a word that repeats the one before it.
 AGAIN = "\x00again"
 
 
-def features(word: str) -> list[int]:
-    """Hash buckets of a word and of its character n-grams, its ends marked."""
-    marked = f"<{word[:64]}>"
-    parts = [word] + [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
-    return [xxhash.xxh32_intdigest(p) % BUCKETS for p in parts]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of many words: the word's number, the bucket, and how many each word has.
+
+    A word's features are itself and its character n-grams, its ends marked.
+    """
+    marked = [f"<{w[:64]}>" for w in words]
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))  # characters from here to the word's end
+    numbers = [np.arange(len(words))]
+    buckets = [np.fromiter((xxhash.xxh32_intdigest(w) % BUCKETS for w in words), np.int64, len(words))]
+    for n in NGRAMS:
+        inside = np.flatnonzero(left >= n)
+        mixed = np.full(len(inside), n, np.uint64)
+        for step in range(n):
+            mixed = (mixed ^ codes[inside + step]) * np.uint64(0x9E3779B97F4A7C15)
+        numbers.append(owner[inside])
+        buckets.append((mixed >> np.uint64(48)).astype(np.int64))
+    number = np.concatenate(numbers)
+    return number, np.concatenate(buckets), np.bincount(number, minlength=len(words))
 
 
 def words_and_repeats(text: str) -> tuple[list[str], int]:
@@ -52,10 +70,10 @@ def words_and_repeats(text: str) -> tuple[list[str], int]:
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's average over its words, as buckets and weights that add up to ``SCALE``."""
     words, repeats = words_and_repeats(text)
-    weights = np.zeros(BUCKETS)
-    for word, count in (Counter(words) + Counter({AGAIN: repeats})).items():
-        own = features(word)
-        np.add.at(weights, own, count / len(own))
+    counts = Counter(words) + Counter({AGAIN: repeats})
+    number, bucket, own = features(list(counts))
+    share = np.fromiter(counts.values(), float, len(counts)) / own
+    weights = np.bincount(bucket, share[number], minlength=BUCKETS)
     found = np.flatnonzero(weights)
     return found.astype(np.uint16), (SCALE * weights[found] / (len(words) + repeats or 1)).astype(np.float16)
 
@@ -91,27 +109,20 @@ class QualityModel:
             vectors[found] -= rate * 20 * np.outer(weights, back)
         return cls(vectors @ (layer[:, 1] - layer[:, 0]), bias[1] - bias[0])
 
-    def scorer(self) -> WordScores:
-        return WordScores(self)
-
-
-class WordScores(dict):
-    """Each word's part of the output, worked out when first asked for."""
-
-    def __init__(self, model: QualityModel):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = float(self.model.weights[features(word)].mean())
-        return value
+    def parts(self, words: list[str]) -> np.ndarray:
+        """Each word's part of the output: the mean weight of its features."""
+        number, bucket, own = features(words)
+        return np.bincount(number, self.weights[bucket], minlength=len(words)) / own
 
-    def score(self, text: str) -> float:
-        words, repeats = words_and_repeats(text)
-        total = sum(map(self.__getitem__, words)) + repeats * self[AGAIN]
-        return float(1 / (1 + np.exp(-(self.model.bias + total / (len(words) + repeats or 1)))))
+    def scores(self, texts: list[str], known: dict[str, float]) -> list[float]:
+        """The chance that each text is good; ``known`` keeps the words' parts for later calls."""
+        found = [words_and_repeats(t) for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list({AGAIN}.union(*(w for w, _ in found)).difference(known))
+        known.update(zip(new, self.parts(new).tolist() if new else ()))
+        means = [(sum(map(known.__getitem__, w)) + n * known[AGAIN]) / (len(w) + n or 1) for w, n in found]
+        return (1 / (1 + np.exp(-(self.bias + np.array(means))))).tolist()
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
@@ -137,9 +148,10 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = shared.value.scorer()
+        known: dict[str, float] = {}
         for texts in batches:
-            yield pd.Series([words.score(t) for t in texts], dtype="float64")
+            parts = [shared.value.scores(texts.iloc[i : i + BLOCK].tolist(), known) for i in range(0, len(texts), BLOCK)]
+            yield pd.Series([x for p in parts for x in p], dtype="float64")
 
     return score(whole_text(text))
 

@@ -209,8 +209,9 @@ def encode_texts(docs: DataFrame, codec: Codec, spans: bool = True) -> DataFrame
     @F.pandas_udf(", ".join(f"{n} array<int>" for n in names))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [e for i in range(0, len(texts), BLOCK) for e in shared.value.encode_all(texts.iloc[i : i + BLOCK].tolist())]
-            yield pd.DataFrame({n: [getattr(e, n) for e in found] for n in names})
+            for i in range(0, len(texts), BLOCK):  # small blocks, as pieces take more memory than text
+                rows = [[getattr(e, n) for n in names] for e in shared.value.encode_all(texts.iloc[i : i + BLOCK].tolist())]
+                yield pd.DataFrame(rows, columns=names)
 
     return docs.withColumn("pieces", encode(whole_text(docs["text"])))
 

@@ -62,6 +62,17 @@ def test_strict_sync_refuses_conflicts_and_writes_nothing(spark, scratch):
     assert not exists(spark, f"{scratch}/strict")
 
 
+def test_strict_sync_lists_every_conflict(spark, scratch):
+    numbers = list(range(1, 31))
+    staff = [staff_row(n, n) for n in numbers]
+    status = [hr_row(n, d) for n in numbers for d in (D1, D2)]
+    root = write_tables(spark, scratch, staff=staff, hr_status=status)
+    with pytest.raises(TerminationConflictError, match="30 matched") as refused:
+        _sync(spark, root, f"{scratch}/strict", on_conflict="error")
+    assert refused.value.staff_numbers == numbers
+    assert spark.read.parquet(refused.value.path).count() == 30
+
+
 def test_strict_sync_passes_without_conflicts(spark, scratch):
     root = write_tables(spark, scratch, staff=STAFF_ROWS[:2], hr_status=[hr_row(100, D1), hr_row(100, D1)])
     result = _sync(spark, root, f"{scratch}/strict", on_conflict="error")

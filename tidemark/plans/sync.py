@@ -18,22 +18,27 @@ from tidemark.layouts import HR_STATUS, STAFF
 from tidemark.operators.status import change_kind, conflicts, match_status, status_by_staff, synced
 from tidemark.sources.tables import read_table, write_snapshot
 
-# How many conflicting staff numbers an error message names.
-CONFLICTS_SHOWN = 20
-
 
 class TerminationConflictError(ValueError):
-    """HR gives one matched staff number several different termination dates."""
+    """HR gives matched staff numbers several different termination dates.
+
+    ``path`` is the table of all these staff numbers, ``total`` their count.
+    """
 
-    def __init__(self, staff_numbers: list[int], total: int):
-        self.staff_numbers = staff_numbers
-        self.total = total
-        shown = ", ".join(str(n) for n in staff_numbers)
+    def __init__(self, found: DataFrame, path: str):
+        self.found = found
+        self.path = path
+        self.total = found.count()
         super().__init__(
-            f"{total} matched staff numbers have conflicting termination dates in HR status"
-            f" (first {len(staff_numbers)}: {shown}); staff was left unchanged"
+            f"{self.total} matched staff numbers have conflicting termination dates in HR status;"
+            f" all are listed in the table {path}; staff was left unchanged"
         )
 
+    @property
+    def staff_numbers(self) -> list[int]:
+        """Every conflicting staff number, in order."""
+        return [r.staff_no for r in self.found.orderBy("staff_no").collect()]
+
 
 @dataclass
 class SyncResult:
@@ -42,13 +47,14 @@ class SyncResult:
     path: str
 
 
-def check_conflicts(staff: DataFrame, status: DataFrame) -> None:
-    """Raise ``TerminationConflictError`` if any matched staff number has conflicting HR dates."""
+def check_conflicts(staff: DataFrame, status: DataFrame, path: str) -> None:
+    """Raise ``TerminationConflictError`` if any matched staff number has conflicting HR dates.
+
+    All conflicting staff numbers are then written as the table at ``path``.
+    """
     found = conflicts(staff, status).select("staff_no")
-    total = found.count()
-    if total:
-        first = [r.staff_no for r in found.orderBy("staff_no").limit(CONFLICTS_SHOWN).collect()]
-        raise TerminationConflictError(first, total)
+    if not found.isEmpty():
+        raise TerminationConflictError(write_snapshot(found, path), path)
 
 
 def termination_sync(
@@ -63,13 +69,15 @@ def termination_sync(
     ``on_conflict="latest"`` takes the greatest non-NULL date of a staff
     number's HR rows; ``"error"`` refuses to write anything when HR holds more
     than one distinct date (NULL counting as one) for a matched staff number.
+    It then lists those staff numbers in a table named like the snapshot, with
+    ``_conflicts`` added.
     """
     if on_conflict not in ("latest", "error"):
         raise ValueError(f"on_conflict must be 'latest' or 'error', not {on_conflict!r}")
     staff = read_table(spark, staff_path, STAFF)
     status = status_by_staff(read_table(spark, hr_status_path, HR_STATUS))
     if on_conflict == "error":
-        check_conflicts(staff, status)
+        check_conflicts(staff, status, f"{snapshot_path.rstrip('/')}_conflicts")
     observation = Observation(f"sync_{uuid.uuid4().hex}")
     matched = match_status(staff, status).observe(observation, F.count_if(F.col("_matched")).alias("matched"))
     rows = write_snapshot(synced(matched, staff.columns), snapshot_path)

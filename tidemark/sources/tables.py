@@ -154,8 +154,8 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Read a table with its declared layout, failing if any file's columns or types differ.
 
     Every file footer is checked in a Spark job (one task per group of files),
-    so a table of many files is verified in parallel; only the names of at most
-    ten offending files reach the driver.
+    so a table of many files is verified in parallel; only the names of
+    offending files reach the driver, and the error gives them all.
     """
     files = read_table(spark, path).inputFiles()
     expected = [(f.name, f.dataType.simpleString()) for f in schema]
@@ -165,7 +165,6 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         listing.repartition(slices)
         .mapInPandas(_footer_problems(expected), "path string, problem string")
         .where(F.col("problem").isNotNull())
-        .limit(10)
         .collect()
     )
     if bad:

@@ -37,14 +37,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (a file or a folder) exists, resolved as Spark resolves any read.
 
     A path without a scheme means the cluster's default file system, so the
-    check lists it through Spark rather than looking at the driver's disk.
+    check lists it through Spark rather than looking at the driver's disk. Any
+    other failure to read the path is raised, not taken for its absence.
     """
     from pyspark.errors import AnalysisException
 
     try:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

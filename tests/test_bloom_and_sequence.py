@@ -5,24 +5,25 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
-from tidemark.operators.bloom import build_filter, might_contain, sizing
+from tidemark.operators.bloom import build_filter, might_contain, sizing, surely_absent
 from tidemark.operators.sequence import with_previous, with_running_max
 from tidemark.plans.backup_reports import backup_missing_rows, backup_missing_rows_approx
 
 
-def test_bloom_filter_has_no_false_negatives_and_a_bounded_false_positive_rate(spark):
-    present = spark.range(0, 200_000, 3).withColumnRenamed("id", "k")
-    m, k = sizing(present.count(), 0.01)
-    words = build_filter(present, "k", m, k)
-    probe = might_contain(spark.sparkContext.broadcast(words), m, k)
-    tested = spark.range(0, 200_000).withColumnRenamed("id", "k").withColumn("hit", probe(F.col("k")))
-    stats = tested.agg(
-        F.count_if((F.col("k") % 3 == 0) & ~F.col("hit")).alias("missed"),
-        F.count_if((F.col("k") % 3 != 0) & F.col("hit")).alias("false_hits"),
-        F.count_if(F.col("k") % 3 != 0).alias("absent"),
-    ).first()
-    assert stats.missed == 0
-    assert stats.false_hits / stats.absent < 0.02
+def test_bloom_filter_has_no_false_negatives_and_a_bounded_false_positive_rate():
+    present, absent = np.arange(0, 200_000, 3), np.arange(1, 200_000, 3)
+    m, k = sizing(len(present), 0.01)
+    words = build_filter(present, m, k)
+    assert might_contain(words, present, m, k).all()
+    assert might_contain(words, absent, m, k).mean() < 0.02
+
+
+def test_keys_surely_absent_are_found_in_every_bucket(spark):
+    asked, held = spark.range(0, 50_000), spark.range(0, 50_000, 2)
+    for buckets in (1, 7):
+        found = {r.id for r in surely_absent(asked, held, "id", 0.001, buckets).collect()}
+        assert found <= set(range(1, 50_000, 2))
+        assert len(found) >= 25_000 * 0.99
 
 
 def test_approximate_missing_rows_are_a_subset_of_the_exact_ones(spark):

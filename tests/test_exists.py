@@ -3,7 +3,6 @@
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tidemark.sources.tables import exists
 
@@ -15,9 +14,8 @@ def test_missing_and_present_paths(spark, scratch):
 
 
 def test_another_failure_is_raised():
-    failure = AnalysisException("access denied")
-    failure.getCondition = lambda: "SOME_OTHER_CONDITION"
     session = MagicMock()
-    session.read.format.side_effect = failure
-    with pytest.raises(AnalysisException):
+    path = session.sparkContext._jvm.org.apache.hadoop.fs.Path.return_value
+    path.getFileSystem.return_value.globStatus.side_effect = PermissionError("access denied")
+    with pytest.raises(PermissionError):
         exists(session, "/denied")

@@ -50,8 +50,8 @@ def test_import_all_runs_then_rerun_adds_nothing(spark, scratch):
 
 def test_planned_loads_match_the_import(spark, scratch):
     tables = _tables(spark, scratch)
-    plans = planned_loads(tables.read(spark, "payroll_feed"), tables.read(spark, "earnings"), DECEMBER, CLOSE_ORDER)
-    planned = {rt: rows.count() for rt, rows in plans}
+    rows = planned_loads(tables.read(spark, "payroll_feed"), tables.read(spark, "earnings"), DECEMBER, CLOSE_ORDER)
+    planned = {r.run_type: r["count"] for r in rows.groupBy("run_type").count().collect()}
     assert planned == import_runs(spark, tables, CLOSE_ORDER, DECEMBER).counts
 
 

@@ -35,13 +35,17 @@ def test_not_in_matches_sql(spark, case):
     assert got == _sql_not_in(left, right)
 
 
-@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled rows", "broadcast keys"])
+@pytest.mark.parametrize("limit", ["-1", "10MB"], ids=["shuffled rows", "broadcast keys"])
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_not_in_by_keys_matches_sql(spark, case, limit):
     left, right = CASES[case]
     live = table(spark, "earnings", [pay_item(k) for k in left])
     backup = table(spark, "earnings_backup", [pay_item(k) for k in right])
-    result = not_in_by_keys(live, backup, "earning_id", broadcast_keys_limit=limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        result = not_in_by_keys(live, backup, "earning_id")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert result.columns == live.columns
     assert sorted((r.earning_id for r in result.collect()), key=repr) == _sql_not_in(left, right)
 

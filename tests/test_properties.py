@@ -16,8 +16,8 @@ dates = st.one_of(st.none(), st.dates(dt.date(2025, 1, 1), dt.date(2025, 1, 5)))
 
 
 @SETTINGS
-@given(left=keys, right=keys, limit=st.sampled_from([0, 100]))
-def test_key_first_not_in_equals_sql_not_in(spark, left, right, limit):
+@given(left=keys, right=keys)
+def test_key_first_not_in_equals_sql_not_in(spark, left, right):
     con = duckdb.connect()
     con.execute("CREATE TABLE l (k BIGINT)")
     con.execute("CREATE TABLE r (k BIGINT)")
@@ -27,7 +27,7 @@ def test_key_first_not_in_equals_sql_not_in(spark, left, right, limit):
     want = sorted((r[0] for r in con.execute("SELECT k FROM l WHERE k NOT IN (SELECT k FROM r)").fetchall()), key=repr)
     live = table(spark, "earnings", [pay_item(k) for k in left])
     backup = table(spark, "earnings_backup", [pay_item(k) for k in right])
-    got = sorted((r.earning_id for r in not_in_by_keys(live, backup, "earning_id", broadcast_keys_limit=limit).collect()), key=repr)
+    got = sorted((r.earning_id for r in not_in_by_keys(live, backup, "earning_id").collect()), key=repr)
     assert got == want
 
 

@@ -57,6 +57,8 @@ def parser() -> argparse.ArgumentParser:
         if name in ("close", "preview", "import"):
             cmd.add_argument("--month", type=dt.date.fromisoformat, help="pay month YYYY-MM-01 (default: latest in the extract)")
             cmd.add_argument("--runs", type=_runs, default=DEFAULT_RUNS, help="run types in load order, e.g. 0,2,1")
+        if name == "close":
+            cmd.add_argument("--again", action="store_true", help="run the steps of a closed month once more")
         if name == "sync":
             cmd.add_argument("--out", required=True, help="folder for the new staff snapshot")
             cmd.add_argument("--strict", action="store_true", help="refuse when HR dates conflict")
@@ -72,7 +74,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     tables = TableSet(args.tables)
     if args.command in ("close", "preview"):
         job = MonthlyClose(spark, tables, args.month, args.runs)
-        (job.run() if args.command == "close" else job.preview()).orderBy("step_order").show(truncate=False)
+        if args.command == "close" and not args.again and job.closed:
+            print(f"close: {job.month} is already closed; nothing was done (--again runs its steps once more)")
+            return 0
+        (job.run(args.again) if args.command == "close" else job.preview()).orderBy("step_order").show(truncate=False)
     elif args.command == "backup":
         appended = incremental_backup(spark, tables.path("earnings"), tables.path("earnings_backup"))
         print(f"backup: {appended.count} rows appended to {appended.path}")
@@ -86,7 +91,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             print(f"import_{RUN_NAMES[run_type]}: {count} rows appended")
     elif args.command == "sync":
         result = termination_sync(
-            spark, tables.path("staff"), tables.path("hr_status"), args.out, "error" if args.strict else "latest"
+            spark, tables.current(spark, "staff"), tables.path("hr_status"), args.out, "error" if args.strict else "latest"
         )
         print(f"termination_sync: {result.matched} matched staff rows; snapshot at {result.path}")
     else:

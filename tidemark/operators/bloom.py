@@ -5,20 +5,18 @@ The filter is a bit array of ``m`` bits with ``k`` hash positions per key
 tests positive, so probing never reports a present key as absent; an absent
 key tests positive with probability about ``fpp``.
 
-Each task sets bits for the keys of its partition and emits only the non-zero
-64-bit words; ``bit_or`` per word index merges the partitions in one
-aggregation. The merged filter, about ``1.44 * log2(1/fpp)`` bits per key, is
-broadcast to the probing tasks only after its size is checked.
+Keys are dealt to buckets by hash. One task holds one bucket's filter, about
+``1.44 * log2(1/fpp)`` bits per key, and nothing is merged on the driver or
+broadcast, so more keys mean more buckets rather than larger filters.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIX1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -54,57 +52,35 @@ def sizing(n: int, fpp: float) -> tuple[int, int]:
     return m, k
 
 
-def _set_bits(key: str, m: int, k: int):
-    words = m // 64
+def build_filter(keys: np.ndarray, m: int, k: int) -> np.ndarray:
+    """The filter of ``keys`` as ``m // 64`` words."""
+    bits = np.zeros(m, dtype=bool)
+    bits[positions(keys, m, k).ravel().astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(words, dtype=np.uint64)
-        for batch in batches:
-            keys = batch[key].dropna().to_numpy(dtype=np.int64)
-            if len(keys):
-                pos = positions(keys, m, k).ravel()
-                np.bitwise_or.at(bits, (pos // np.uint64(64)).astype(np.int64), np.uint64(1) << (pos % np.uint64(64)))
-        nonzero = np.nonzero(bits)[0]
-        yield pd.DataFrame({"word": nonzero.astype(np.int64), "bits": bits[nonzero].view(np.int64)})
 
-    return build
+def might_contain(words: np.ndarray, keys: np.ndarray, m: int, k: int) -> np.ndarray:
+    """True where the key may be in the filter, False where it surely is not."""
+    at = positions(keys, m, k)
+    return ((words[(at // np.uint64(64)).astype(np.int64)] >> (at % np.uint64(64))) & np.uint64(1)).all(axis=1)
 
 
-def build_filter(keys: DataFrame, key: str, m: int, k: int) -> np.ndarray:
-    """The Bloom filter of the non-NULL ``key`` values of ``keys`` as ``m // 64`` words."""
-    merged = (
-        keys.select(key)
-        .where(F.col(key).isNotNull())
-        .mapInPandas(_set_bits(key, m, k), "word long, bits long")
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toPandas()
+def surely_absent(keys: DataFrame, held: DataFrame, key: str, fpp: float, buckets: int) -> DataFrame:
+    """The ``key`` values of ``keys`` that are surely not in ``held``; about ``fpp`` of the absent ones are lost.
+
+    Both tables hold distinct non-NULL keys. They meet by hash bucket, and each
+    bucket's filter is built and probed in one task.
+    """
+
+    def probe(asked: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
+        m, k = sizing(len(present), fpp)
+        words = build_filter(present[key].to_numpy(np.int64), m, k)
+        return asked.loc[~might_contain(words, asked[key].to_numpy(np.int64), m, k), [key]]
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    return (
+        keys.select(key, bucket)
+        .groupBy("_bucket")
+        .cogroup(held.select(key, bucket).groupBy("_bucket"))
+        .applyInPandas(probe, f"{key} long")
     )
-    words = np.zeros(m // 64, dtype=np.uint64)
-    words[merged["word"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
-    return words
-
-
-def might_contain(words_broadcast, m: int, k: int):
-    """A vectorised UDF: True where the key may be in the filter, False where it surely is not."""
-
-    @F.pandas_udf("boolean")
-    def probe(keys: pd.Series) -> pd.Series:
-        words = words_broadcast.value
-        present = keys.notna().to_numpy()
-        result = np.zeros(len(keys), dtype=bool)
-        if present.any():
-            pos = positions(keys[present].to_numpy(dtype=np.int64), m, k)
-            hit = (words[(pos // np.uint64(64)).astype(np.int64)] >> (pos % np.uint64(64))) & np.uint64(1)
-            result[present] = hit.all(axis=1)
-        return pd.Series(result)
-
-    return probe
-
-
-def surely_absent(df: DataFrame, key: str, filter_keys: DataFrame, n: int, fpp: float) -> Column:
-    """A predicate that is True where ``df``'s key is surely not among ``filter_keys``' keys."""
-    m, k = sizing(n, fpp)
-    words = build_filter(filter_keys, key, m, k)
-    shared = df.sparkSession.sparkContext.broadcast(words)
-    return ~might_contain(shared, m, k)(F.col(key))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.layouts import check_run_type
@@ -52,18 +52,23 @@ def new_rows(run: DataFrame, loaded: DataFrame, key: str = KEY) -> DataFrame:
 
 def planned_loads(
     feed: DataFrame, earnings: DataFrame, pay_month: dt.date, run_types: tuple[int, ...], key: str = KEY
-) -> list[tuple[int, DataFrame]]:
-    """The rows each run would append when ``run_types`` load in order, without writing.
+) -> DataFrame:
+    """The rows that ``run_types`` would append when they load in order, without writing.
 
-    Each later run also skips the keys the earlier runs would have loaded.
+    One search finds the rows whose key earnings lacks, for all runs at once. Of
+    these, a key offered by several runs goes to the first of them; rows without
+    a key always load.
     """
     for rt in run_types:
         check_run_type(rt)
-    month_rows = feed.where(F.col("pay_month") == F.lit(pay_month))
-    loaded = loaded_keys(earnings, month_rows, key)
-    plans = []
-    for rt in run_types:
-        rows = new_rows(select_run(feed, pay_month, rt), loaded, key)
-        plans.append((rt, rows))
-        loaded = loaded.unionByName(rows.select(key))
-    return plans
+    offered = feed.where((F.col("pay_month") == F.lit(pay_month)) & F.col("run_type").isin(*run_types))
+    new = new_rows(offered, loaded_keys(earnings, offered, key), key)
+    turn = F.array_position(F.array(*[F.lit(rt) for rt in run_types]), F.col("run_type"))
+    # Each row without a key is a group of its own, so that they spread over all tasks.
+    same_key = Window.partitionBy(key, F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    return (
+        new.withColumn("_turn", turn)
+        .withColumn("_first", F.min("_turn").over(same_key))
+        .where(F.col("_turn") == F.col("_first"))
+        .drop("_turn", "_first")
+    )

@@ -20,9 +20,8 @@ join that broadcasts the key set only after its size is counted.
 
 from __future__ import annotations
 
-import uuid
+import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,34 +68,28 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
     return with_key.unionByName(null_key)
 
 
-# Most missing keys whose set is broadcast to the row selection (about 16 bytes each in the
-# broadcast hash relation); beyond it the rows are selected with a shuffled join.
-BROADCAST_KEYS_LIMIT = 8_000_000
+#: Memory that one key takes in a broadcast hash relation, roughly.
+KEY_BYTES = 16
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once: written as a table in the session's checkpoint folder when it has one
-    (which cuts the lineage and survives lost executors), else persisted on the executors."""
-    spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{folder.rstrip('/')}/tidemark-keys/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, which cuts its lineage and survives lost executors.
+
+    Spark removes the files when nothing refers to them any more if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. Only a session
+    that names no checkpoint folder, such as a local one, gets its own.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()
 
 
-def not_in_by_keys(
-    left: DataFrame, right: DataFrame, key: str, *, broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def not_in_by_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``not_in`` for a large ``left`` of which few rows qualify, such as a live table and its backup.
 
-    The keys of ``left`` that ``right`` lacks are found first, shuffling the
-    key columns only. That key set is written once and counted; when it holds
-    at most ``broadcast_keys_limit`` keys it is broadcast to a semi join that
-    picks the rows out of ``left`` without shuffling them, otherwise a shuffled
-    semi join does. Same result as ``not_in``: repeats kept, NULL keys only
-    when ``right`` is empty.
+    The rows are found as in ``not_exists_by_keys``. Same result as ``not_in``:
+    repeats kept, NULL keys only when ``right`` is empty.
     """
     right_keys = right.select(F.col(key).alias("_key"))
     stats = right_keys.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_key").isNull()).alias("nulls")).first()
@@ -104,29 +97,31 @@ def not_in_by_keys(
         return left
     if stats.nulls > 0:
         return left.where(F.lit(False))
-    return not_exists_by_keys(left, right_keys, key, "_key", broadcast_keys_limit=broadcast_keys_limit)
+    return not_exists_by_keys(left, right_keys, key, "_key")
 
 
-def not_exists_by_keys(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    right_key: str | None = None,
-    *,
-    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
-) -> DataFrame:
+def not_exists_by_keys(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``left`` with a non-NULL ``key`` that no ``right`` key equals, for a large ``left``.
 
-    Only key columns are shuffled to find the absent keys; the key set is
-    written once and counted, then broadcast to a semi join that picks the
-    rows of ``left`` when it holds at most ``broadcast_keys_limit`` keys, or
-    joined with a shuffle when it is larger. Repeated rows are all kept.
+    Only key columns are shuffled to find the absent keys, whose rows are then
+    picked out of ``left``. Repeated rows are all kept.
     """
-    absent = _materialise(
-        distinct_keys(left, key, "_key").join(distinct_keys(right, right_key or key, "_key"), "_key", "left_anti")
-    )
-    keys = F.broadcast(absent) if absent.count() <= broadcast_keys_limit else absent
-    return left.join(keys, F.col(key) == keys["_key"], "left_semi")
+    absent = distinct_keys(left, key).join(distinct_keys(right, right_key or key), "_key", "left_anti")
+    return rows_with_keys(left, absent, key)
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of a large ``df`` whose ``key`` is among ``keys`` (a column ``_key``), which are computed once.
+
+    The keys are broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``,
+    so that ``df`` is not shuffled. Spark cannot tell the size of checkpointed
+    rows itself, so they are counted.
+    """
+    keys = _computed_once(keys)
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if keys.count() * KEY_BYTES <= threshold:
+        keys = F.broadcast(keys)
+    return df.join(keys, F.col(key) == keys["_key"], "left_semi")
 
 
 def not_exists(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:

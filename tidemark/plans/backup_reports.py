@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.bloom import sizing, surely_absent
+from tidemark.operators.bloom import surely_absent
 from tidemark.operators.compare import is_same, is_stale, key_comparison
-from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_exists_by_keys, not_in_by_keys, not_in_case
+from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_exists_by_keys, not_in_by_keys, not_in_case, rows_with_keys
 from tidemark.operators.sequence import exclusive_max, with_previous
 from tidemark.plans.period import close_month, previous_month
 from tidemark.sources.tables import TableSet
 
 KEY = "earning_id"
 
-# Largest Bloom filter the approximate search broadcasts; a bigger one would
-# not save memory on the executors, so the exact anti join runs instead.
-APPROX_FILTER_LIMIT_BYTES = 64 * 1024 * 1024
+# Keys that share one filter of the approximate search, on average.
+KEYS_PER_FILTER = 200_000
 
 
 def _live_and_backup(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -189,16 +188,14 @@ def earnings_key_gaps(spark: SparkSession, root: str, min_jump: int = 1000) -> D
     )
 
 
-
 def backup_missing_rows_approx(spark: SparkSession, root: str, fpp: float = 0.001) -> DataFrame:
     """Rows missing from the backup, found with a Bloom filter of the backup's keys.
 
     Every returned row is truly missing (a backed-up key always tests
     positive); a missing row is lost only when its key is a false positive,
     about ``fpp`` of them. The ``NOT IN`` rules for an empty backup and for a
-    NULL backup key hold exactly. The filter takes about 1.8 bytes per key at
-    the default rate; if it would exceed ``APPROX_FILTER_LIMIT_BYTES`` the exact
-    anti join answers instead.
+    NULL backup key hold exactly. Keys meet in hash buckets, with one filter
+    each; earnings rows are only shuffled if the missing keys are too many to broadcast.
     """
     live, backup = _live_and_backup(spark, root)
     stats = backup.agg(F.count(F.lit(1)).alias("rows"), F.count(KEY).alias("keys")).first()
@@ -206,7 +203,6 @@ def backup_missing_rows_approx(spark: SparkSession, root: str, fpp: float = 0.00
         return live
     if stats.keys < stats.rows:
         return live.where(F.lit(False))
-    bits, _ = sizing(stats.keys, fpp)
-    if bits // 8 > APPROX_FILTER_LIMIT_BYTES:
-        return missing_rows(live, backup)
-    return live.where(F.col(KEY).isNotNull() & surely_absent(live, KEY, backup, stats.keys, fpp))
+    buckets = 1 + max(stats.keys, live.agg(F.count(KEY)).first()[0]) // KEYS_PER_FILTER
+    absent = surely_absent(distinct_keys(live, KEY), distinct_keys(backup, KEY), "_key", fpp, buckets)
+    return rows_with_keys(live, absent, KEY)

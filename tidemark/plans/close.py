@@ -3,10 +3,11 @@
 Steps, in order: (1) append to the backup the earnings rows it lacks, seeing
 earnings before this close's imports; (2) check the HR extract's columns;
 (3) if the check passes, import each run type in the order given; (4) copy
-termination dates onto staff as a new snapshot. Each finished step is
+termination dates onto staff as a new snapshot, which is the staff table from
+then on. Each finished step is
 recorded in the audit table. A close that stopped midway is simply run
 again: steps already recorded as done for the month are skipped (reporting
-0), and every step is idempotent on its own, so no row is added twice and the
+0) unless asked for again, and every step is idempotent on its own, so no row is added twice and the
 tables end as after one uninterrupted close. If the check blocks, the close
 stops: later steps write nothing and report 0.
 """
@@ -52,6 +53,7 @@ class MonthlyClose:
         self.month = month or close_month(spark, self.tables)
         self.run_types = tuple(run_types)
         self.run_id = new_load_id()
+        self.staff_snapshot = self.tables.new_snapshot("staff")  # where this close writes the synced staff table
 
     @property
     def steps(self) -> list[tuple[str, int]]:
@@ -59,9 +61,9 @@ class MonthlyClose:
         return [(name, i + 1) for i, name in enumerate(names)]
 
     @property
-    def staff_snapshot(self) -> str:
-        """Where this close writes the synced staff table."""
-        return f"{self.tables.root}/staff_snapshots/{self.month.isoformat()}"
+    def closed(self) -> bool:
+        """Whether every step of this month's close is recorded as done."""
+        return {step for step, _ in self.steps} <= audit.completed_steps(self.spark, self.tables, JOB, self.month)
 
     def _record(self, step: str, order: int, status: str, rows: int) -> None:
         audit.record(self.spark, self.tables, self.run_id, JOB, self.month, [(step, order, status, rows)])
@@ -78,7 +80,7 @@ class MonthlyClose:
 
     def sync(self) -> int:
         t = self.tables
-        return termination_sync(self.spark, t.path("staff"), t.path("hr_status"), self.staff_snapshot).matched
+        return termination_sync(self.spark, t.current(self.spark, "staff"), t.path("hr_status"), self.staff_snapshot).matched
 
     def run_step(self, step: str) -> int:
         """Run one step and record it as done."""
@@ -93,16 +95,21 @@ class MonthlyClose:
         self._record(step, order, "done", rows)
         return rows
 
-    def run(self) -> DataFrame:
-        """Perform the close (resuming a stopped one) and return this run's audit."""
-        done = audit.completed_steps(self.spark, self.tables, JOB, self.month)
+    def run(self, again: bool = False) -> DataFrame:
+        """Perform the close (resuming a stopped one) and return this run's audit.
+
+        ``again`` runs every step even if it is recorded as done, for instance
+        after HR has sent corrections for a month that is already closed. Rows
+        already loaded are still skipped.
+        """
+        done = set() if again else audit.completed_steps(self.spark, self.tables, JOB, self.month)
         report: list[tuple[str, int, int]] = []
-        blocked = False
+        blocked = None  # not known until the first step that needs the extract
         for step, order in self.steps:
             if step in done:
                 report.append((step, order, 0))
                 continue
-            if step != "backup" and not blocked and not any(s[0].startswith("import_") for s in report):
+            if step != "backup" and blocked is None:
                 blocked = feed_check(self.spark, self.tables).blocks
             if blocked:
                 self._record(step, order, "blocked", 0)
@@ -125,10 +132,21 @@ class MonthlyClose:
         source, check = checked_extract(spark, t)
         blocked = check.blocks
         feed = source if source is not None else earnings.where(F.lit(False))
-        plans = planned_loads(feed, earnings, self.month, self.run_types)
-        for rt, rows in plans:
-            step = f"import_{RUN_NAMES[rt]}"
-            parts.append(counted(rows.where(F.lit(not blocked)), step, order[step]))
+        to_load = planned_loads(feed, earnings, self.month, self.run_types).where(F.lit(not blocked))
+        imports = [(f"import_{RUN_NAMES[rt]}", rt) for rt in self.run_types]
+        per_run = to_load.agg(*[F.count_if(F.col("run_type") == rt).alias(step) for step, rt in imports])
+        parts.append(
+            per_run.select(
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(step).alias("step"), F.lit(order[step]).alias("step_order"), F.col(step).alias("rows_affected"))
+                            for step, _ in imports
+                        ]
+                    )
+                )
+            )
+        )
         matched = match_status(t.read(spark, "staff"), status_by_staff(t.read(spark, "hr_status")))
         sync_rows = F.lit(0) if blocked else F.count_if(F.col("_matched"))
         parts.append(counted(matched, "termination_sync", order["termination_sync"], sync_rows))

@@ -163,10 +163,7 @@ def import_counts_by_body(spark: SparkSession, root: str) -> DataFrame:
     if check.blocks:
         return spark.createDataFrame([], schema)
     month = close_month(spark, tables)
-    plans = planned_loads(source, tables.read(spark, "earnings"), month, CLOSE_ORDER)
-    rows = plans[0][1]
-    for _, more in plans[1:]:
-        rows = rows.unionByName(more)
+    rows = planned_loads(source, tables.read(spark, "earnings"), month, CLOSE_ORDER)
     bodies = tables.read(spark, "public_bodies").select(
         F.col("body_code").alias("_body"), "body_name"
     )

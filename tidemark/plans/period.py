@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import add_months, month_start
@@ -19,12 +19,13 @@ from tidemark.sources.tables import TableSet
 CLOSE_MONTH_CONF = "spark.tidemark.closeMonth"
 
 
-def close_month(spark: SparkSession, tables: TableSet) -> dt.date:
-    """The pay month being closed for this table set."""
+def close_month(spark: SparkSession, tables: TableSet, delivery: DataFrame | None = None) -> dt.date:
+    """The pay month being closed for this table set; ``delivery`` stands in for its HR extract."""
     configured = spark.conf.get(CLOSE_MONTH_CONF, None)
     if configured:
         return month_start(configured)
-    latest = tables.read(spark, "payroll_feed").agg(F.max("pay_month")).first()[0]
+    feed = tables.read(spark, "payroll_feed") if delivery is None else delivery
+    latest = feed.agg(F.max("pay_month")).first()[0]
     if latest is None:
         raise ValueError(f"set {CLOSE_MONTH_CONF}: the payroll feed is empty")
     return month_start(latest)

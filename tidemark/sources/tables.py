@@ -1,18 +1,23 @@
 """Tables as folders of Parquet files.
 
-A table is a path holding Parquet data: a single file, or a folder read
-recursively. Batch loads never rewrite existing files; each load writes its
-rows into a new subfolder of the table (``loads/<load id>``), so the rows a load
-added can be read back, and counted, after the table has moved on. Readers use
-``recursiveFileLookup`` so those subfolders are part of the table and no
-partition columns are inferred from their names.
+A table is a path holding Parquet data: a single file, or a folder. Batch loads
+never rewrite existing files; each load writes its rows into a new subfolder of
+the table (``loads/<load id>``), so the rows a load added can be read back, and
+counted, after the table has moved on.
+
+Spark moves a load's files into place one by one and marks the folder with
+``_SUCCESS`` when all are there. Readers take only marked loads, so a load that
+was interrupted halfway is not part of the table, and its rerun starts from the
+same rows as the first attempt.
 
 Snapshot tables (a staff table after an update) are written whole to a new
-path; Parquet files are never updated in place.
+path; Parquet files are never updated in place. The newest finished snapshot
+under ``<root>/<name>_snapshots`` is then the table's current state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,30 +30,52 @@ from pyspark.sql import types as T
 from tidemark.layouts import LAYOUTS
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table with a declared schema (no inference) when one is given."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+#: Marks a folder whose write has finished.
+FINISHED = "_SUCCESS"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` (a file or a folder) exists, resolved as Spark resolves any read.
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in order.
 
-    A path without a scheme means the cluster's default file system, so the
-    check lists it through Spark rather than looking at the driver's disk. Any
-    other failure to read the path is raised, not taken for its absence.
+    The pattern resolves as any path Spark reads does: without a scheme it means
+    the cluster's default file system, not the driver's disk. Only the folders
+    the pattern names are listed, never the files below a match. A failure to
+    list them is raised, not taken for their absence.
     """
-    from pyspark.errors import AnalysisException
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (a file or a folder) exists."""
+    return bool(matching_paths(spark, path))
+
 
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has finished, in order."""
+    return [found.rsplit("/", 1)[0] for found in matching_paths(spark, f"{pattern.rstrip('/')}/{FINISHED}")]
+
+
+def table_paths(spark: SparkSession, path: str) -> list[str]:
+    """What makes up the table at ``path``: its own files and its finished loads (a stream's lie one level deeper)."""
+    path = path.rstrip("/")
+    if not exists(spark, f"{path}/loads"):
+        return [path]
+    own = [f"{path}/*.parquet"] if exists(spark, f"{path}/*.parquet") else []
+    return own + finished_folders(spark, f"{path}/loads/*") + finished_folders(spark, f"{path}/loads/*/*")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table with a declared schema (no inference) when one is given; unfinished loads are left out."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    paths = table_paths(spark, path)
+    if not paths:
+        return spark.createDataFrame([], schema or T.StructType([]))
+    return reader.parquet(*paths)
 
 
 class TableSet:
@@ -69,10 +96,20 @@ class TableSet:
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}.parquet")
 
+    def new_snapshot(self, name: str) -> str:
+        """A path for the next snapshot of table ``name``; later ones sort after earlier ones."""
+        taken = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.root}/{name}_snapshots/{taken}-{new_load_id()[:8]}"
+
+    def current(self, spark: SparkSession, name: str) -> str:
+        """Where table ``name`` stands now: its newest finished snapshot, or the table itself without one."""
+        snapshots = finished_folders(spark, f"{self.root}/{name}_snapshots/*")
+        return snapshots[-1] if snapshots else self.path(name)
+
     def read(self, spark: SparkSession, name: str, *, declared: bool = True) -> DataFrame:
-        """Read table ``name`` with its declared layout, or as stored when it has none."""
+        """Read the current table ``name`` with its declared layout, or as stored when it has none."""
         schema = LAYOUTS.get(name) if declared else None
-        return read_table(spark, self.path(name), schema)
+        return read_table(spark, self.current(spark, name), schema)
 
 
 def spark_type_of_arrow(arrow_type, physical_type: str | None = None) -> str:
@@ -206,8 +243,8 @@ def append_rows(
 ) -> Appended:
     """Append ``df`` to the table at ``target``, binding columns by position.
 
-    The rows land in ``<target>/loads/<load id>``; Spark's commit protocol makes
-    them visible only once the whole write has succeeded. The count is taken
+    The rows land in ``<target>/loads/<load id>`` and belong to the table once
+    the whole write has finished. The count is taken
     from the write itself with an observation, not by evaluating ``df`` again.
     With ``replace`` a load written again under the same id (a micro-batch run
     a second time after a failure) replaces its earlier attempt instead of

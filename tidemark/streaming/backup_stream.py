@@ -11,8 +11,7 @@ however the rows are split into micro-batches and in whatever order they come:
 * otherwise: rows with a non-NULL key the backup lacked, repeats once per
   occurrence.
 
-The ``NOT IN`` case is computed once, when the stream is first started, and
-kept with the file list. Each micro-batch writes its rows to a load folder
+The starting keys also tell the ``NOT IN`` case. Each micro-batch writes its rows to a load folder
 named by its batch id, replaced if the batch runs again, and the checkpoint
 records which input files were consumed, so a restart after a stop neither
 loses nor repeats a row.
@@ -29,12 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.layouts import EARNINGS
 from tidemark.operators.imports import loaded_keys
 from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_PLAIN, not_exists, not_in_case
-from tidemark.sources.tables import append_rows, exists
+from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
     batch_load_id,
     file_stream,
-    read_baseline,
-    record_baseline,
+    record_start_keys,
     stream_loads,
     stream_tag,
     with_trigger,
@@ -54,13 +52,10 @@ class BackupStream:
         return stream_loads(spark, self.backup_path, self.tag, EARNINGS)
 
 
-def _baseline_case(spark: SparkSession, checkpoint: str, backup: DataFrame) -> int:
-    """The ``NOT IN`` case of the starting backup, computed once and kept beside the checkpoint."""
-    path = f"{checkpoint.rstrip('/')}/baseline_case"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        keys = backup.select(F.col(KEY).alias("_key"))
-        spark.range(1).select(not_in_case(keys, "_key").alias("case")).write.mode("overwrite").parquet(path)
-    return int(spark.read.parquet(path).first().case)
+def _start_case(spark: SparkSession, keys_path: str) -> int:
+    """The ``NOT IN`` case of the backup as it stood when the stream began."""
+    keys = read_table(spark, keys_path)
+    return int(spark.range(1).select(not_in_case(keys, KEY).alias("case")).first().case)
 
 
 def start_backup_stream(
@@ -80,9 +75,8 @@ def start_backup_stream(
     of at most ``max_files_per_trigger`` files, and stops; otherwise it runs
     every ``processing_time``.
     """
-    files = record_baseline(spark, checkpoint, backup_path)
-    baseline = read_baseline(spark, files, EARNINGS)
-    case = _baseline_case(spark, checkpoint, baseline)
+    keys_path = record_start_keys(spark, checkpoint, backup_path, EARNINGS, KEY)
+    case = _start_case(spark, keys_path)
     tag = stream_tag(checkpoint)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +87,7 @@ def start_backup_stream(
         # The batch is read for its key range and again for the rows: keep it for both.
         rows = batch.where(F.col(KEY).isNotNull()).persist()
         try:
-            start_keys = loaded_keys(read_baseline(batch.sparkSession, files, EARNINGS), rows, KEY)
+            start_keys = loaded_keys(read_table(batch.sparkSession, keys_path), rows, KEY)
             delta = not_exists(rows, start_keys, KEY)
             append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
         finally:

@@ -4,8 +4,8 @@ A batch job compares its input with the target table once. A stream runs many
 micro-batches and appends to the target between them, so comparing each batch
 with the target as it is by then would let an early batch change what a later
 one loads (a repeated key, or a NULL key under ``NOT IN``). Each stream
-therefore records, in its checkpoint folder, the list of the target's files
-when it first started; every micro-batch reads exactly those files. The list is
+therefore writes the target's distinct keys to a table in its checkpoint folder
+when it first starts, and every micro-batch compares with that table. It is
 written once and read again after a restart, so the comparison never moves.
 """
 
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.sources.tables import exists, read_table
+from tidemark.sources.tables import FINISHED, exists, finished_folders, read_table
 
-MANIFEST = "baseline_files"
+START_KEYS = "start_keys"
 
 
 def stream_tag(checkpoint: str) -> str:
@@ -28,37 +28,19 @@ def stream_tag(checkpoint: str) -> str:
     return "stream-" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _manifest_path(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/{MANIFEST}"
-
-
-def record_baseline(spark: SparkSession, checkpoint: str, table_path: str) -> list[str]:
-    """The files of ``table_path`` when the stream first started; recorded on the first call only.
-
-    The list has one entry per file, not per row, so it stays small at any
-    table size; it is written with Spark next to the stream's checkpoint.
-    """
-    manifest = _manifest_path(checkpoint)
-    if not exists(spark, f"{manifest}/_SUCCESS"):
-        files = read_table(spark, table_path).inputFiles() if exists(spark, table_path) else []
-        listing = spark.createDataFrame([(f,) for f in files], "path string")
-        listing.coalesce(1).write.mode("overwrite").parquet(manifest)
-    return sorted(row.path for row in spark.read.parquet(manifest).collect())
-
-
-def read_baseline(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
-    """The recorded files as a table with ``schema``; an empty table when there were none."""
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files)
+def record_start_keys(spark: SparkSession, checkpoint: str, table_path: str, schema: T.StructType, key: str) -> str:
+    """Where the distinct keys are, NULL included, that the table held when the stream first started."""
+    path = f"{checkpoint.rstrip('/')}/{START_KEYS}"
+    if not exists(spark, f"{path}/{FINISHED}"):
+        table = read_table(spark, table_path, schema) if exists(spark, table_path) else spark.createDataFrame([], schema)
+        table.select(key).distinct().write.mode("overwrite").parquet(path)
+    return path
 
 
 def stream_loads(spark: SparkSession, target: str, tag: str, schema: T.StructType) -> DataFrame:
     """Every row a stream appended to ``target``, from the load folders it wrote."""
-    folder = f"{target.rstrip('/')}/loads/{tag}"
-    if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return read_table(spark, folder, schema)
+    loads = finished_folders(spark, f"{target.rstrip('/')}/loads/{tag}/*")
+    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
 
 
 def batch_load_id(tag: str, batch_id: int) -> str:

@@ -6,8 +6,8 @@ Values are converted to the staging types by the check's strict rules.
 Each micro-batch then loads the rows of the month's runs that the batch
 import would load:
 
-* rows whose key earnings held when the stream began are skipped (the file
-  list of earnings at the start is kept with the checkpoint, see ``baseline``);
+* rows whose key earnings held when the stream began are skipped (they
+  are kept with the checkpoint, see ``baseline``);
 * an exact repeat of a row the stream already loaded, in this or an earlier
   micro-batch, is skipped, while distinct rows sharing a new key all load;
 * when one new key is offered by several runs, the run loaded first in the
@@ -43,8 +43,7 @@ from tidemark.streaming.baseline import (
     batch_load_id,
     file_stream,
     earlier_loads,
-    read_baseline,
-    record_baseline,
+    record_start_keys,
     stream_loads,
     stream_tag,
     with_trigger,
@@ -141,7 +140,7 @@ def start_feed_stream(
     # Stored types that differ from the staging layout are converted by the strict rules; a
     # later file holding a value that does not convert stops the stream instead of loading NULL.
     converts = any(row[5] == "type_mismatch" for row in check.rows)
-    files = record_baseline(spark, checkpoint, earnings_path)
+    keys_path = record_start_keys(spark, checkpoint, earnings_path, EARNINGS, KEY)
     tag = stream_tag(checkpoint)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +153,7 @@ def start_feed_stream(
                 raise ValueError(f"micro-batch {batch_id} holds values that do not convert to the staging layout")
             rows = stream_batch_rows(
                 converted.drop("_bad_columns", "_first"),
-                read_baseline(session, files, EARNINGS),
+                read_table(session, keys_path),
                 earlier_loads(session, earnings_path, tag, EARNINGS, batch_id),
                 pay_month,
                 run_order,

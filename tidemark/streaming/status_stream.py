@@ -18,7 +18,6 @@ Older snapshots are kept as the table's history.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,34 +26,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.layouts import HR_STATUS, STAFF
 from tidemark.operators.status import STAFF_KEY, match_status, synced
-from tidemark.sources.tables import exists, read_table
+from tidemark.sources.tables import finished_folders, read_table
 from tidemark.streaming.baseline import file_stream, with_trigger
 
-SNAPSHOT_BATCH = re.compile(r"/batch=(\d+)/")
-
 
 @dataclass
 class StatusStream:
     query: StreamingQuery
     snapshots_path: str
+    staff_path: str
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The staff table as of the last finished micro-batch."""
-        return latest_snapshot(spark, self.snapshots_path)
-
+        return latest_snapshot(spark, self.snapshots_path, self.staff_path)
 
-def latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
-    """The newest staff snapshot under ``snapshots_path``; an empty staff table when there is none.
 
-    The newest batch id is taken from the listing of the snapshot files.
-    """
-    if not exists(spark, snapshots_path):
-        return spark.createDataFrame([], STAFF)
-    files = read_table(spark, snapshots_path, STAFF).inputFiles()
-    batches = [int(m.group(1)) for m in (SNAPSHOT_BATCH.search(f) for f in files) if m]
-    if not batches:
-        return spark.createDataFrame([], STAFF)
-    return read_table(spark, f"{snapshots_path.rstrip('/')}/batch={max(batches):012d}", STAFF)
+def latest_snapshot(spark: SparkSession, snapshots_path: str, staff_path: str) -> DataFrame:
+    """The newest finished staff snapshot; before the first, the staff table the stream started from."""
+    finished = finished_folders(spark, f"{snapshots_path.rstrip('/')}/batch=*")
+    return read_table(spark, finished[-1] if finished else staff_path, STAFF)
 
 
 def reduce_status(status: DataFrame, key: str = STAFF_KEY, date: str = "termination_date") -> DataFrame:
@@ -96,4 +86,4 @@ def start_status_stream(
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
     )
     writer = with_trigger(writer, available_now, processing_time)
-    return StatusStream(writer.start(), snapshots_path)
+    return StatusStream(writer.start(), snapshots_path, staff_path)

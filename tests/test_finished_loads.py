@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tests.builders import DECEMBER, STAGING, hr_row, pay_item, sorted_rows, staff_row, table, write_tables
 from tidemark.layouts import EARNINGS
 from tidemark.plans import audit
 from tidemark.plans.close import MonthlyClose
 from tidemark.plans.imports import import_runs
 from tidemark.plans.staff_reports import termination_sync_audit
+from tidemark.plans.sync import TerminationConflictError, termination_sync
 from tidemark.sources.tables import TableSet, append_rows, read_table
 from tidemark.streaming.status_stream import start_status_stream
 
@@ -79,3 +82,13 @@ def test_a_status_stream_without_rows_leaves_staff_as_it_was(spark, scratch):
     stream = start_status_stream(spark, f"{root}/staff.parquet", f"{root}/hr_status.parquet", f"{root}/out", f"{root}/checkpoint")
     stream.query.awaitTermination()
     assert [r.staff_no for r in stream.latest(spark).collect()] == [7]
+
+
+def test_a_refused_sync_leaves_the_current_staff_table_alone(spark, scratch):
+    tables = TableSet(write_tables(
+        spark, scratch, staff=[staff_row(1, 7)],
+        hr_status=[hr_row(7, dt.date(2026, 11, 30)), hr_row(7, dt.date(2026, 12, 1))],
+    ))
+    with pytest.raises(TerminationConflictError):
+        termination_sync(spark, tables.path("staff"), tables.path("hr_status"), tables.new_snapshot("staff"), "error")
+    assert tables.current(spark, "staff") == tables.path("staff")

@@ -60,7 +60,7 @@ def parser() -> argparse.ArgumentParser:
         if name == "close":
             cmd.add_argument("--again", action="store_true", help="run the steps of a closed month once more")
         if name == "sync":
-            cmd.add_argument("--out", required=True, help="folder for the new staff snapshot")
+            cmd.add_argument("--out", help="folder for the synced staff table (default: a new snapshot, current from then on)")
             cmd.add_argument("--strict", action="store_true", help="refuse when HR dates conflict")
         if name == "report":
             cmd.add_argument("name", help="report name")
@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             print(f"import_{RUN_NAMES[run_type]}: {count} rows appended")
     elif args.command == "sync":
         result = termination_sync(
-            spark, tables.current(spark, "staff"), tables.path("hr_status"), args.out, "error" if args.strict else "latest"
+            spark, tables.current(spark, "staff"), tables.path("hr_status"), args.out or tables.new_snapshot("staff"), "error" if args.strict else "latest"
         )
         print(f"termination_sync: {result.matched} matched staff rows; snapshot at {result.path}")
     else:

@@ -12,7 +12,7 @@ same rows as the first attempt.
 
 Snapshot tables (a staff table after an update) are written whole to a new
 path; Parquet files are never updated in place. The newest finished snapshot
-under ``<root>/<name>_snapshots`` is then the table's current state.
+``<root>/<name>_snapshots/*.parquet`` is then the table's current state.
 """
 
 from __future__ import annotations
@@ -99,11 +99,11 @@ class TableSet:
     def new_snapshot(self, name: str) -> str:
         """A path for the next snapshot of table ``name``; later ones sort after earlier ones."""
         taken = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{name}_snapshots/{taken}-{new_load_id()[:8]}"
+        return f"{self.root}/{name}_snapshots/{taken}-{new_load_id()[:8]}.parquet"
 
     def current(self, spark: SparkSession, name: str) -> str:
         """Where table ``name`` stands now: its newest finished snapshot, or the table itself without one."""
-        snapshots = finished_folders(spark, f"{self.root}/{name}_snapshots/*")
+        snapshots = finished_folders(spark, f"{self.root}/{name}_snapshots/*.parquet")
         return snapshots[-1] if snapshots else self.path(name)
 
     def read(self, spark: SparkSession, name: str, *, declared: bool = True) -> DataFrame:

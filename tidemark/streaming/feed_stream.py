@@ -17,8 +17,8 @@ import would load:
 So once every row has arrived, earnings holds the rows a batch import of
 the same runs adds, whatever the order and batching of arrival. The one case
 an append-only stream cannot undo is a key first offered by a later run and
-offered again, in a later micro-batch, by an earlier run: the first arrival
-stays loaded. Each micro-batch writes to a load folder named by its batch id,
+offered again, in a later micro-batch, by an earlier run: then the rows of both
+runs are loaded. Each micro-batch writes to a load folder named by its batch id,
 replaced if the batch runs again, and the checkpoint records the consumed
 files, so a restart neither loses nor repeats a row.
 """

@@ -107,6 +107,14 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 75 and hits >= 0.9 * 75
 
 
+def test_few_vectors_exceed_the_bound_of_their_estimate():
+    dice = np.random.default_rng(8)
+    vectors, queries = dice.standard_normal((4000, 64)), dice.standard_normal((50, 64))
+    codes = neighbours.RotatedCodes(vectors)
+    reach = neighbours.BOUND * codes.error * np.linalg.norm(queries, axis=1)[:, None]
+    assert (queries @ vectors.T > codes.estimate(queries) + reach).mean() < 0.02
+
+
 def test_inferred_formats_find_unmarked_credentials():
     # All credentials here are random digits made up for the test.
     dice = random.Random(1)

@@ -27,8 +27,8 @@ QUERY_STEP = 20
 #: vectors a block has, the sooner its best ones rule out the others.
 COMPONENTS_PER_BLOCK = 1 << 22
 QUERIES_PER_BLOCK = 512
-#: Standard errors that an estimate may be off by: 95 of 100 vectors stay within.
-BOUND = 1.6
+#: Standard errors that an estimate may be too low by: 98 of 100 vectors stay within.
+BOUND = 2.2
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:

@@ -1,11 +1,12 @@
 """Corpus operators on small rows made up here, against brute force and exact round trips."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tidemark.llm import credentials, lines, mixing, neighbours, pieces, simhash, sketches
+from tidemark.llm import credentials, katz, lines, mixing, neighbours, pieces, simhash, sketches
 
 
 def documents(spark, rows):
@@ -115,6 +116,36 @@ def test_few_vectors_exceed_the_bound_of_their_estimate():
     assert (queries @ vectors.T > codes.estimate(queries) + reach).mean() < 0.02
 
 
+def test_backoff_uses_the_count_of_every_word(spark, monkeypatch):
+    monkeypatch.setattr(katz, "PARTITION_CHARS", 40_000)  # several partitions
+    dice = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(9000)]
+    texts = [" ".join(vocabulary[int(9000 * dice.random() ** 2)] for _ in range(200)) for _ in range(150)]
+    train = [i % 5 > 0 for i in range(150)]
+    words, pairs = Counter(), Counter()
+    for text, counts in zip(texts, train):
+        tokens = [*text.split(), "</s>"]
+        words.update(tokens if counts else ())
+        pairs.update(zip(["<s>", *tokens], tokens) if counts else ())
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+    often = Counter(pairs.values())
+    cuts = katz.discounts(np.array([often[r] for r in range(1, 7)], float))
+    after = defaultdict(list)
+    for (context, word), n in pairs.items():
+        after[context].append((n, n * cuts[n - 1] if n <= 5 else n, (words[word] + 0.5) / total))
+
+    def chance(context, word):
+        tokens, kept, seen = (sum(x) for x in zip((0.5, 0, 0), *after[context]))
+        n = pairs[context, word]
+        return (n * cuts[n - 1] if n <= 5 else n) / tokens if n else (1 - kept / tokens) / (1 - seen) * (words[word] + 0.5) / total
+
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(zip(texts, train))], "doc_id long, text string, train boolean")
+    found = {r.doc_id: r.score for r in katz.score_texts(docs).collect()}
+    for i in range(0, 150, 5):
+        tokens = [*texts[i].split(), "</s>"]
+        assert found[i] == pytest.approx(sum(np.log10(chance(*p)) for p in zip(["<s>", *tokens], tokens)))
+
+
 def test_inferred_formats_find_unmarked_credentials():
     # All credentials here are random digits made up for the test.
     dice = random.Random(1)

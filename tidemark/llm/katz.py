@@ -7,9 +7,9 @@ arrays, so a partition is a few large rows rather than millions of small ones.
 
 Pair counts are discounted by Good and Turing's estimate. What the discounts free
 goes to the words not seen after a context, in proportion to the single-word
-level. There the most frequent words have counts of their own, and all others
-share the mass of a hash class evenly, with room for one unseen word each. So that
-level has a bounded size and every task can hold it.
+level, where every word has its own count. Those counts are a table partitioned by
+word. Each partition of pairs asks it for the words it holds, so no task needs the
+whole vocabulary.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from tidemark.llm.corpus import cut, fold, read_table, whole_text
 BLOCK_CHARS = 16_000_000
 PARTITION_CHARS = 24_000_000
 CLASS_BITS = 16
-#: Words with counts of their own. As contexts they are spread over all partitions.
+#: About so many of the most frequent words are spread over all partitions as contexts.
 FREQUENT = 4096
 #: Pair counts up to this one are discounted.
 DISCOUNTED = 5
@@ -119,24 +119,36 @@ def _received(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray,
 
 
 class Words(NamedTuple):
-    """The single-word level: frequent words with their chances, and a chance for each class's others."""
-
-    frequent: np.ndarray
-    chances: np.ndarray
-    classes: np.ndarray
+    """The single-word level of some words: those seen in training, in order, with their counts."""
+
+    seen: np.ndarray
+    counts: np.ndarray
+    total: float
+
+    @classmethod
+    def read(cls, rows: pd.DataFrame, total: float) -> Words:
+        rows = rows[rows["words"].notna()]
+        seen = np.concatenate([np.zeros(0, np.uint64), *(unpack(w, np.uint64) for w in rows["words"])])
+        counts = np.concatenate([np.zeros(0, np.int64), *(unpack(c, np.int64) for c in rows["counts"])])
+        order = np.argsort(seen)
+        return cls(seen[order], counts[order], total)
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.seen):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.seen, words), len(self.seen) - 1)
+        return np.where(self.seen[at] == words, self.counts[at], 0)
 
     def chance(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return self.classes[words >> np.uint64(64 - CLASS_BITS)]
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == words, self.chances[at], self.classes[words >> np.uint64(64 - CLASS_BITS)])
+        """Each word's chance; half a count is added to every word, and to one unseen word."""
+        return (self.count(words) + 0.5) / self.total
 
 
 SHORT = ~np.uint64((1 << 20) - 1)
 
 
 SCORED = ["block", "sums", "ids", "marks"]
-COUNTED = ["block", "sums", "known", "tokens", "ids", "marks", "words", "mass", "kinds"]
+COUNTED = ["block", "sums", "known", "tokens", "ids", "marks", "part", "words", "counts", "trained", "kinds", "frequent"]
 
 
 def _names(rows: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
@@ -145,7 +157,7 @@ def _names(rows: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
 
 
 def count_words(parts: int):
-    """For a partition of the word table: sums for each block's documents, and statistics."""
+    """For a partition of the word table: sums for each block's documents, and the counts of its words."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["part"].iloc[0] < 0:
@@ -163,31 +175,61 @@ def count_words(parts: int):
             at += len(keys)
             n = len(train)
             sums = [np.bincount(owner, w, minlength=n) for w in (np.log10(each + 0.5), each > 0, None)]
-            out.append((name, *map(pack, sums[:1]), *(pack(x.astype(np.uint32)) for x in sums[1:]), *[None] * 5))
-        seen = counts > 0
+            out.append((name, *map(pack, sums[:1]), *(pack(x.astype(np.uint32)) for x in sums[1:]), *[None] * 8))
+        words, counts = words[counts > 0] & SHORT, counts[counts > 0].astype(np.int64)
         top = np.argsort(-counts, kind="stable")[: -(-FREQUENT // parts)]
-        out.append((-1, *[None] * 5, (words[top] & SHORT).view(np.int64).tolist(), counts[top].tolist(), None))
-        rare = seen.copy()
-        rare[top] = False
-        cls = (words >> np.uint64(64 - CLASS_BITS)).astype(int)
-        own = np.unique(cls)
-        mass, kinds = (np.bincount(cls, w, minlength=1 << CLASS_BITS)[own] for w in (counts * rare, rare))
-        out.append((-2, *[None] * 5, own.tolist(), mass.tolist(), kinds.tolist()))
+        table = (int(rows["part"].iloc[0]), pack(words), pack(counts), int(counts.sum()), len(words), words[top].view(np.int64).tolist())
+        out.append((-1, *[None] * 5, *table))
         return pd.DataFrame(out, columns=COUNTED)
 
     return count
 
 
+def ask_for_words(parts: int):
+    """For a partition of pairs, the distinct words in it, by the partition of the word table."""
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["part"].iloc[0] < 0:
+            return pd.DataFrame({"holder": [], "part": [], "asked": []}, dtype=object)
+        words = np.unique(np.concatenate([unpack(f, np.uint64) for f in rows["following"]]))
+        holder = (words >> np.uint64(64 - CLASS_BITS)) % np.uint64(parts)
+        order = np.argsort(holder, kind="stable")
+        holders, first = np.unique(holder[order], return_index=True)
+        asked = [pack(w) for w in np.split(words[order], first[1:])]
+        return pd.DataFrame({"holder": holders.astype(np.int64), "part": int(rows["part"].iloc[0]), "asked": asked})
+
+    return ask
+
+
+def answer(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+    """What a partition of the word table knows of the words that partitions of pairs ask for."""
+    known, out = Words.read(table, 1.0), []
+    for part, data in zip(asked["part"], asked["asked"]):
+        words = unpack(data, np.uint64)
+        counts = known.count(words)
+        out.append((part, pack(words[counts > 0]), pack(counts[counts > 0])))
+    return pd.DataFrame(out, columns=["part", "words", "counts"])
+
+
 def pair_counts(rows: pd.DataFrame, words: Words):
     """All pairs in a partition: for each token its pair and context, with the pairs' training counts."""
     found = list(_received(rows))
-    context = np.concatenate([np.repeat(f[1], f[2]) for f in found])
-    word = np.concatenate([unpack(f[5], np.uint64) for f in found])
-    train = np.concatenate([f[3][f[4]] for f in found])
-    _, first, pair = np.unique((context * MIX) ^ (word * np.uint64(0xC2B2AE3D27D4EB4F)), return_index=True, return_inverse=True)
-    count = np.bincount(pair, train, minlength=len(first))
-    contexts, of_pair = np.unique(context[first], return_inverse=True)
-    return found, word, pair, count, contexts, of_pair, words.chance(word[first])
+    # The tokens' contexts and words are unpacked twice rather than kept while the pairs are sorted.
+    key = np.concatenate([np.repeat(f[1], f[2]) for f in found])
+    key *= MIX
+    key ^= np.concatenate([unpack(f[5], np.uint64) for f in found]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    order = np.argsort(key)
+    key = key[order]
+    new = np.r_[True, key[1:] != key[:-1]]
+    del key
+    pair = np.empty(len(order), np.int32)
+    pair[order] = np.cumsum(new, dtype=np.int32) - 1
+    first = order[new]
+    del order, new
+    count = np.bincount(pair, np.concatenate([f[3][f[4]] for f in found]), minlength=len(first))
+    contexts, of_pair = np.unique(np.concatenate([np.repeat(f[1], f[2]) for f in found])[first], return_inverse=True)
+    chance = words.chance(np.concatenate([unpack(f[5], np.uint64) for f in found])[first])
+    return found, pair, count, contexts, of_pair, chance
 
 
 def _sums(count: np.ndarray, of_pair: np.ndarray, chance: np.ndarray, n: int) -> np.ndarray:
@@ -206,40 +248,40 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(found) & (found > 0) & (found < 1), found, r / (r + 0.5))
 
 
-def contexts_of_frequent_words(words: Words):
+def contexts_of_frequent_words(frequent: np.ndarray, total: float):
     """Statistics of a partition: (context, numbers), -1 for how often pair counts occur."""
 
-    def collect(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["part"].iloc[0] < 0:
+    def collect(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or rows["part"].iloc[0] < 0:
             return pd.DataFrame({"context": [], "numbers": []}, dtype=object)
-        _, _, _, count, contexts, of_pair, chance = pair_counts(rows, words)
+        _, _, count, contexts, of_pair, chance = pair_counts(rows, Words.read(known, total))
         sums = _sums(count, of_pair, chance, len(contexts))
         out = [(-1, [float((count == r).sum()) for r in range(1, DISCOUNTED + 2)] + [0.0])]
-        shared = np.flatnonzero(np.isin(contexts & SHORT, words.frequent))
+        shared = np.flatnonzero(np.isin(contexts & SHORT, frequent))
         out += [(int(contexts[i : i + 1].view(np.int64)[0]), sums[i].tolist()) for i in shared]
         return pd.DataFrame(out, columns=["context", "numbers"])
 
     return collect
 
 
-def score_pairs(words: Words):
+def score_pairs(frequent: np.ndarray, total: float):
     """For a partition of the pair table, each block's sums of log chances by document."""
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or rows["part"].iloc[0] < 0:
             return _names(rows, SCORED)
-        table = {s["context"]: np.array(s["numbers"]) for s in known["statistics"].iloc[0]}
-        found, word, pair, count, contexts, of_pair, chance = pair_counts(rows, words)
+        table = {s["context"]: np.array(s["numbers"]) for s in known["statistics"].dropna().iloc[0]}
+        found, pair, count, contexts, of_pair, chance = pair_counts(rows, Words.read(known, total))
         sums = _sums(count, of_pair, chance, len(contexts))
-        for i in np.flatnonzero(np.isin(contexts & SHORT, words.frequent)):
+        for i in np.flatnonzero(np.isin(contexts & SHORT, frequent)):
             sums[i] = table[int(contexts[i : i + 1].view(np.int64)[0])]
         r = np.arange(1, DISCOUNTED + 1)
         cuts = discounts(table[-1][: DISCOUNTED + 1])
-        total = sums[:, :DISCOUNTED] @ r + sums[:, DISCOUNTED] + 0.5  # half a token is kept for unseen words
-        free = 1 - (sums[:, :DISCOUNTED] @ (r * cuts) + sums[:, DISCOUNTED]) / total
+        tokens = sums[:, :DISCOUNTED] @ r + sums[:, DISCOUNTED] + 0.5  # half a token is kept for unseen words
+        free = 1 - (sums[:, :DISCOUNTED] @ (r * cuts) + sums[:, DISCOUNTED]) / tokens
         backoff = free / np.maximum(1 - sums[:, DISCOUNTED + 1], 1e-12)
         kept = np.where(count <= DISCOUNTED, np.r_[1, cuts][np.minimum(count, DISCOUNTED).astype(int)], 1) * count
-        log = np.log10(np.where(count > 0, kept / total[of_pair], backoff[of_pair] * chance))
+        log = np.log10(np.where(count > 0, kept / tokens[of_pair], backoff[of_pair] * chance))
         out, at = [], 0
         for name, _, _, train, owner, _ in found:
             out.append((name, pack(np.bincount(owner, log[pair[at : at + len(owner)]], minlength=len(train))), None, None))
@@ -281,59 +323,56 @@ def score_texts(docs: DataFrame) -> DataFrame:
         .applyInPandas(
             count_words(parts),
             "block long, sums binary, known binary, tokens binary, ids array<long>, marks array<long>, "
-            "words array<long>, mass array<double>, kinds array<double>",
+            "part long, words binary, counts binary, trained long, kinds long, frequent array<long>",
         )
     )
-    top, classes = (found.where(F.col("block") == k).select("words", "mass", "kinds").collect() for k in (-1, -2))
-    trained = sum(sum(r.mass) for r in [*top, *classes])
-    kinds = sum(sum(r.kinds) for r in classes) + sum(m > 0 for r in top for m in r.mass)
-    words = _word_level(top, classes, trained)
+    table = found.where("block = -1")
+    held = table.select("trained", "kinds", "frequent").collect()
+    trained = sum(r.trained for r in held)
+    total = trained + 0.5 * (sum(r.kinds for r in held) + 1)
+    frequent = np.array(sorted(w for r in held for w in r.frequent), np.int64).view(np.uint64)
 
     def send_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
             before = np.r_[BEGIN, block.tokens[:-1]]
             before[before == END] = BEGIN
             part = before >> np.uint64(64 - CLASS_BITS)
-            spread = np.isin(before & SHORT, words.frequent)
+            spread = np.isin(before & SHORT, frequent)
             part[spread] = (before[spread] ^ block.tokens[spread]) * MIX >> np.uint64(40)
             yield _send(block, before, part % np.uint64(parts), block.tokens & SHORT)
 
     pairs = docs.mapInPandas(send_pairs, SENT)
+    asked = pairs.groupBy("part").applyInPandas(ask_for_words(parts), "holder long, part long, asked binary")
+    table = table.select("part", "words", "counts")
+    known = asked.groupBy("holder").cogroup(table.groupBy("part")).applyInPandas(answer, "part long, words binary, counts binary")
     numbers = [F.sum(F.col("numbers")[i]) for i in range(DISCOUNTED + 2)]
-    statistics = pairs.groupBy("part").applyInPandas(contexts_of_frequent_words(words), "context long, numbers array<double>")
+    statistics = (
+        pairs.groupBy("part")
+        .cogroup(known.groupBy("part"))
+        .applyInPandas(contexts_of_frequent_words(frequent, total), "context long, numbers array<double>")
+    )
     statistics = statistics.groupBy("context").agg(F.array(*numbers).alias("numbers"))
     statistics = statistics.agg(F.collect_list(F.struct("context", "numbers")).alias("statistics"))
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
     scored = (
         pairs.groupBy("part")
-        .cogroup(statistics.select(every_part, "statistics").groupBy("part"))
-        .applyInPandas(score_pairs(words), "block long, sums binary, ids array<long>, marks array<long>")
+        .cogroup(known.unionByName(statistics.select(every_part, "statistics"), allowMissingColumns=True).groupBy("part"))
+        .applyInPandas(score_pairs(frequent, total), "block long, sums binary, ids array<long>, marks array<long>")
     )
     base = found.where("block >= 0").select("block", "sums", "known", "tokens", "ids", "marks")
     base = base.groupBy("block").applyInPandas(add_up, "doc_id long, mark long, tokens double, known double, sums double")
     score = scored.groupBy("block").applyInPandas(add_up, "doc_id long, mark long, sums double")
     score = score.select(F.col("doc_id").alias("id"), F.col("mark").alias("m"), F.col("sums").alias("score")).dropDuplicates(["id", "m"])
-    per_token = float(np.log10(trained + 0.5 * (kinds + 1)))
     return base.join(score, base["doc_id"].eqNullSafe(score["id"]) & (base["mark"] == score["m"])).select(
         "doc_id",
         F.col("tokens").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(int(trained)).cast("long").alias("train_tokens"),
-        (F.col("sums") - F.col("tokens") * per_token).alias("base_score"),
+        (F.col("sums") - F.col("tokens") * float(np.log10(total))).alias("base_score"),
         "score",
     )
 
 
-def _word_level(top: list, classes: list, trained: float) -> Words:
-    """The single-word level from the statistics of the word table's partitions."""
-    pairs = sorted((np.int64(i).astype(np.uint64), m) for r in top for i, m in zip(r.words, r.mass) if m > 0)
-    mass, kinds = np.zeros(1 << CLASS_BITS), np.zeros(1 << CLASS_BITS)
-    for r in classes:
-        mass[r.words], kinds[r.words] = r.mass, r.kinds
-    total = trained + len(mass)
-    return Words(np.array([i for i, _ in pairs], np.uint64), np.array([m for _, m in pairs]) / total, (mass + 1) / (kinds + 1) / total)
-
-
 def perplexity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Scores of all documents by a model of four fifths of them, the others marked as held out."""
     docs = read_table(spark, tables, "documents")

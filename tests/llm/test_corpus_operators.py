@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tidemark.llm import credentials, katz, lines, mixing, neighbours, pieces, simhash, sketches
+from tidemark.llm import credentials, katz, lines, mixing, neighbours, pieces, quality, simhash, sketches
 
 
 def documents(spark, rows):
@@ -51,6 +51,20 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     assert kept == {1: line + "\nown", 2: "", 3: "short", 4: None, None: line}
 
 
+def test_quality_reads_long_words_to_their_end(monkeypatch):
+    dice = random.Random(9)
+
+    def text(good):  # without spaces, and alike in the first 100 characters
+        return "x" * 100 + "".join(dice.choices("abc" if good else "xyz", k=200))
+
+    model = quality.QualityModel.train([(*quality.text_features(text(i % 2)), i % 2) for i in range(100)])
+    fresh = [text(i % 2) for i in range(40)]
+    assert [s > 0.5 for s in model.scores(fresh, {})] == [i % 2 == 1 for i in range(40)]
+    parts = model.parts(["", "a", *fresh])
+    monkeypatch.setattr(quality, "BULK", 7)
+    assert model.parts(["", "a", *fresh]) == pytest.approx(parts)
+
+
 def test_fingerprints_two_bits_apart_share_a_key():
     dice = np.random.default_rng(1)
     prints = dice.integers(0, 1 << 63, 300, dtype=np.uint64)

@@ -33,33 +33,44 @@ RATE = 0.5
 THRESHOLD = 0.7
 #: Words a worker remembers before it starts anew.
 REMEMBERED = 300_000
+#: Longer words hardly recur and are not remembered.
+REMEMBERED_CHARS = 64
+#: Characters whose n-grams are hashed at once.
+BULK = 1 << 20
 #: Texts scored at once.
 BLOCK = 500
 #: Stands for a word that repeats the one before it.
 AGAIN = "\x00again"
 
 
-def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features of many words: the word's number, the bucket, and how many each word has.
+def features(words: list[str]) -> tuple[Iterator[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Hashed features of many words, in bulks of word numbers and buckets, and how many each word has.
 
-    A word's features are itself and its character n-grams, its ends marked.
+    A word's features are itself and all its character n-grams, its ends marked.
     """
-    marked = [f"<{w[:64]}>" for w in words]
-    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
-    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))  # characters from here to the word's end
-    numbers = [np.arange(len(words))]
-    buckets = [np.fromiter((xxhash.xxh32_intdigest(w) % BUCKETS for w in words), np.int64, len(words))]
-    for n in NGRAMS:
-        inside = np.flatnonzero(left >= n)
-        mixed = np.full(len(inside), n, np.uint64)
-        for step in range(n):
-            mixed = (mixed ^ codes[inside + step]) * np.uint64(0x9E3779B97F4A7C15)
-        numbers.append(owner[inside])
-        buckets.append((mixed >> np.uint64(48)).astype(np.int64))
-    number = np.concatenate(numbers)
-    return number, np.concatenate(buckets), np.bincount(number, minlength=len(words))
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+
+    def bulks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        whole = (xxhash.xxh32_intdigest(w) % BUCKETS for w in words)
+        yield np.arange(len(words)), np.fromiter(whole, np.int64, len(words))
+        marked = f"<{'><'.join(words)}>"
+        for start in range(0, int(sizes.sum()), BULK):
+            stop = min(start + BULK, len(marked))
+            # The last n-grams of a bulk reach into the next one.
+            codes = np.frombuffer(marked[start : stop + max(NGRAMS) - 1].encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+            first, last = np.searchsorted(ends, [start, stop - 1], side="right")
+            own = np.diff(np.r_[start, np.minimum(ends[first : last + 1], stop)])
+            owner = np.repeat(np.arange(first, last + 1), own)
+            left = ends[owner] - np.arange(start, stop)  # characters from here to the word's end
+            for n in NGRAMS:
+                inside = np.flatnonzero(left >= n)
+                mixed = np.full(len(inside), n, np.uint64)
+                for step in range(n):
+                    mixed = (mixed ^ codes[inside + step]) * np.uint64(0x9E3779B97F4A7C15)
+                yield owner[inside], (mixed >> np.uint64(48)).astype(np.int64)
+
+    return bulks(), 1 + sum(np.maximum(sizes - n + 1, 0) for n in NGRAMS)
 
 
 def words_and_repeats(text: str) -> tuple[list[str], int]:
@@ -71,9 +82,9 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's average over its words, as buckets and weights that add up to ``SCALE``."""
     words, repeats = words_and_repeats(text)
     counts = Counter(words) + Counter({AGAIN: repeats})
-    number, bucket, own = features(list(counts))
+    found, own = features(list(counts))
     share = np.fromiter(counts.values(), float, len(counts)) / own
-    weights = np.bincount(bucket, share[number], minlength=BUCKETS)
+    weights = sum(np.bincount(bucket, share[number], minlength=BUCKETS) for number, bucket in found)
     found = np.flatnonzero(weights)
     return found.astype(np.uint16), (SCALE * weights[found] / (len(words) + repeats or 1)).astype(np.float16)
 
@@ -111,8 +122,8 @@ class QualityModel:
 
     def parts(self, words: list[str]) -> np.ndarray:
         """Each word's part of the output: the mean weight of its features."""
-        number, bucket, own = features(words)
-        return np.bincount(number, self.weights[bucket], minlength=len(words)) / own
+        found, own = features(words)
+        return sum(np.bincount(number, self.weights[bucket], minlength=len(words)) for number, bucket in found) / own
 
     def scores(self, texts: list[str], known: dict[str, float]) -> list[float]:
         """The chance that each text is good; ``known`` keeps the words' parts for later calls."""
@@ -122,6 +133,9 @@ class QualityModel:
         new = list({AGAIN}.union(*(w for w, _ in found)).difference(known))
         known.update(zip(new, self.parts(new).tolist() if new else ()))
         means = [(sum(map(known.__getitem__, w)) + n * known[AGAIN]) / (len(w) + n or 1) for w, n in found]
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
         return (1 / (1 + np.exp(-(self.bias + np.array(means))))).tolist()
 
 

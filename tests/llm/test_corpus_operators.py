@@ -51,6 +51,12 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     assert kept == {1: line + "\nown", 2: "", 3: "short", 4: None, None: line}
 
 
+def test_short_lines_that_repeat_go_and_blank_ones_stay(spark):
+    rows = [(1, "Share\n\nfirst", "s", "x"), (2, "Share\n\nfirsts", "s", "x"), (3, "Terms and conditions apply", "s", "x"), (4, "Terms and condition apply.", "s", "x")]
+    kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert kept == {1: "Share\n\nfirst", 2: "\nfirsts", 3: "Terms and conditions apply", 4: ""}
+
+
 def test_quality_reads_long_words_to_their_end(monkeypatch):
     dice = random.Random(9)
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import cut, read_table, whole_text
 
 EDITS = 2
-#: Shorter lines are left alone: many say the same by chance.
-MIN_CHARS = 40
+#: Shorter lines go only when they repeat exactly: their segments would meet too many others by chance.
+MIN_CHARS = 20
 #: Up to this many candidate lines, their hashes are broadcast to pick out the texts.
 MAX_BROADCAST_LINES = 2_000_000
 
@@ -95,10 +95,10 @@ def segment_keys(lines: list[str], probe: bool, edits: int = EDITS) -> tuple[np.
     return number, np.concatenate(keys).view(np.int64), signature.view(np.int64)[number]
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines long enough to compare: (doc_id, pos, line, h, g), h and g naming the line."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank: (doc_id, pos, line, h, g), h and g naming the line."""
     rows = docs.where(docs["doc_id"].isNotNull()).select(docs["doc_id"], F.posexplode(F.split(whole_text(docs["text"]), "\n")).alias("pos", "line"))
-    return rows.where(F.length("line") >= min_chars).withColumns(
+    return rows.where(F.col("line").rlike(r"\S")).withColumns(
         {"h": F.xxhash64("line"), "g": F.xxhash64(F.lit("line"), "line")}
     )
 
@@ -143,14 +143,15 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
     ``repeats`` holds the numbers, from 0, of all such lines, ``near`` of those that
     only come close to an earlier line. Earlier means of a smaller doc_id, or further
-    up in the same document. Rows that share a doc_id count as one document. Rows
-    without a doc_id, and lines of fewer than ``min_chars`` characters, are left out.
+    up in the same document. Rows that share a doc_id count as one document. Lines of
+    fewer than ``min_chars`` characters count only as exact repeats. Rows without a
+    doc_id are left out, and so are blank lines, which only set paragraphs apart.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     places = cut(lines.select("doc_id", "pos", "h", "g"))
     place = F.struct("doc_id", "pos")
     firsts = places.groupBy("h", "g").agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("again"))
-    near = cut(near_lines(lines, edits))
+    near = cut(near_lines(lines.where(F.length("line") >= min_chars), edits))
     near = near.union(near.select("h2", "g2", "h", "g"))
     other = firsts.select(F.col("h").alias("h2"), F.col("g").alias("g2"), F.col("first").alias("other"))
     late = near.join(other, ["h2", "g2"]).groupBy("h", "g").agg(F.min("other").alias("other"))

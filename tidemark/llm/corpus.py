@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +62,32 @@ def labelled_sample(
         .limit(max_rows)
     )
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+#: Bits of a key filter for each key, and at most.
+FILTER_BITS = 16
+LARGEST_FILTER = 1 << 28
+
+
+def key_filter(keys: DataFrame, hashes: Callable[..., np.ndarray]) -> np.ndarray:
+    """A bit for each hash of a key in a table, of bounded size, to share with all tasks.
+
+    ``hashes`` makes unsigned 64-bit hashes of the table's columns. The bits are set on
+    the executors. Keys whose bit is unset (``may_hold``) are surely not in the table.
+    """
+    bits = min(LARGEST_FILTER, 1 << max(10, (keys.count() * FILTER_BITS).bit_length()))
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.unique(hashes(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)) % np.uint64(bits)).astype(np.int64)
+            yield pa.record_batch([pa.array(at >> 6), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))], ["at", "bits"])
+
+    parts = keys.mapInArrow(set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[parts["at"].to_numpy()] = parts["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = (hashes % np.uint64(8 * len(table))).astype(np.int64)
+    return (table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)

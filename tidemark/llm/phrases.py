@@ -4,12 +4,16 @@ Words that are frequent enough get ids in order of frequency, and texts become r
 of ids. Neighbouring ids make pairs, counted tile by tile: frequent ids meet in the
 first tiles, which are dense and counted by direct addressing; the rest goes into
 sorted lists of coordinates. Frequent pairs are ranked anew and take the place of
-the ids, so that their neighbours make phrases of one word more.
+the ids, so that their neighbours make phrases of one word more, and so on.
+
+Which pairs are frequent is known to every task from a filter of bounded size. It may
+let a rare pair pass, never the reverse, and all counts stay exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import cut, read_table
+from tidemark.llm.corpus import cut, key_filter, may_hold, read_table
 
 LEAST = 30
 LONGEST = 4
@@ -28,7 +32,7 @@ SWALLOWED = 80
 SCALE = 2_000_000
 
 #: Tokens that are counted together, which bounds a task's memory.
-BLOCK = 1 << 21
+BLOCK = 5_000_000
 #: Ids along a tile's edge, and the tiles along the edge of the corner that may be dense.
 EDGE = 512
 CORNER = 8
@@ -51,11 +55,11 @@ class Numbering(dict):
 
 
 def pack(numbers: np.ndarray) -> tuple[int, bytes]:
-    return len(numbers), pa.compress(numbers.astype(np.int64).tobytes(), codec="zstd", asbytes=True)
+    return len(numbers), pa.compress(numbers.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack(size: int, packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd"), np.int64)
+    return np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), np.int32)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, ids: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +84,42 @@ def count_pairs(left: np.ndarray, right: np.ndarray, ids: int) -> tuple[np.ndarr
     return np.concatenate([*keys, found]), np.concatenate([*times, n])
 
 
-def neighbours(row: np.ndarray, ids: int) -> np.ndarray:
-    """At each place the pair that begins there, or 0 where a piece or a rare word ends the phrase."""
-    return np.where((row[:-1] > 0) & (row[1:] > 0), row[:-1] * ids + row[1:], 0)
+def phrase_key(words: list[np.ndarray], ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of two to four word ids as two numbers each."""
+    halves = [words[0] * ids + words[1], np.zeros(len(words[0]), np.int64)]
+    for word in words[2:]:
+        halves[1] = halves[1] * ids + word
+    return halves[0], halves[1]
+
+
+def key_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def count_phrases(row: np.ndarray, length: int, ids: int, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row's distinct phrases of ``length`` words, as keys, and how often each occurs.
+
+    Phrases count only if all shorter ones within them pass their filter.
+    """
+    ranks, size = row, ids
+    for shorter, frequent in enumerate(filters[: length - 2], 2):
+        both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
+        both = both[may_hold(frequent, key_hashes(*phrase_key([row[both + i].astype(np.int64) for i in range(shorter)], ids)))]
+        _, number, times = np.unique(ranks[both].astype(np.int64) * size + ranks[both + 1], return_inverse=True, return_counts=True)
+        rank = np.empty(len(times), np.int64)
+        rank[np.argsort(-times, kind="stable")] = np.arange(1, len(times) + 1)
+        ranks, size = np.zeros(len(row), np.int64), len(times) + 1
+        ranks[both] = rank[number]
+    both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
+    keys, times = count_pairs(ranks[both].astype(np.int64), ranks[both + 1].astype(np.int64), size)
+    words = [keys // size, keys % size]
+    if length > 2:
+        where = np.zeros(size, np.int64)
+        where[ranks] = np.arange(len(ranks))  # any place where the shorter phrase begins
+        left, right = where[words[0]], where[words[1]]
+        words = [row[left + i].astype(np.int64) for i in range(length - 1)] + [row[right + length - 2].astype(np.int64)]
+    return *phrase_key(words, ids), times
 
 
 BLOCKS = "block long, size long, row binary, lang string, words binary, places binary, times binary"
@@ -101,8 +138,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = [(block, *pack(row), None, None, None, None)]
         for lang, words in known.items():
             del words[BREAK]
-            places = np.fromiter(words.values(), np.int64, len(words))
-            found.append((block, None, None, lang, b" ".join(words), places.tobytes(), times[places].tobytes()))
+            places = np.fromiter(words.values(), np.int32, len(words))
+            found.append((block, None, None, lang, b" ".join(words), places.tobytes(), times[places].astype(np.int32).tobytes()))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     for batch in batches:
@@ -110,8 +147,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if lang not in known:
                 known[lang] = Numbering(numbers)
             words = text.translate(SIGNS).replace(BREAK, b" . ").split()
-            rows.append(np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)))
-            rows.append(np.zeros(1, np.int64))
+            rows.append(np.fromiter(map(known[lang].__getitem__, words), np.int32, len(words)))
+            rows.append(np.zeros(1, np.int32))
             size += len(words) + 1
             if size >= BLOCK:
                 yield finished()
@@ -124,7 +161,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words; a row without a word counts all words of the language."""
     for batch in batches:
         for block, lang, words, places, times in zip(*(c.to_pylist() for c in batch.columns)):
-            words, places, times = [*words.split(b" "), None], np.frombuffer(places, np.int64), np.frombuffer(times, np.int64)
+            words, places, times = [*words.split(b" "), None], np.frombuffer(places, np.int32).astype(np.int64), np.frombuffer(times, np.int32).astype(np.int64)
             if len(places):
                 columns = [np.full(len(words), block), [lang] * len(words), pa.array(words, pa.binary()).cast(pa.string())]
                 yield pa.record_batch([*map(pa.array, columns), pa.array(np.r_[places, 0]), pa.array(np.r_[times, times.sum()])], ["block", "lang", "word", "key", "n"])
@@ -140,31 +177,34 @@ def _ranked(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.withColumn("id", first + F.col("at").bitwiseAND((1 << 33) - 1) + 1).drop("at"), before[-1] + 1
 
 
-def _renumbered(blocks: DataFrame, answers: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The blocks' rows with an id in place of each key that has one, and 0 for the others."""
+def _renumber(left: pa.Table, right: pa.Table) -> pa.Table:
+    """A block's row with the words' ids in place of its own numbers, and 0 for rare words."""
+    found, ids = (right.column(c).to_numpy() for c in ("key", "id"))
+    rows = []
+    for block, size, row in zip(*(left.column(c).to_pylist() for c in ("block", "size", "row"))):
+        row = unpack(size, row)
+        new = np.zeros(int(row.max(initial=0)) + 1, np.int32)
+        new[found] = ids
+        row = new[row]
+        rows.append((block, *pack(row[(row > 0) | np.r_[False, row[:-1] > 0]])))  # one 0 is enough to part the others
+    return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, (pa.int64(), pa.int64(), pa.binary()))], ["block", "size", "row"])
+
 
-    def renumber(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = []
-        found, ids = (right.column(c).to_numpy() for c in ("key", "id"))
-        order = np.argsort(found)
-        found, ids = found[order], ids[order]
-        for block, size, row in zip(*(left.column(c).to_pylist() for c in ("block", "size", "row"))):
-            if len(found):
-                key = keys(unpack(size, row))
-                at = np.minimum(np.searchsorted(found, key), len(found) - 1)
-                row = np.where(found[at] == key, ids[at], 0)
-                used = (row > 0) | np.r_[False, row[:-1] > 0]  # of places without an id, one is enough to part the others
-                rows.append((block, *pack(row[used])))
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, (pa.int64(), pa.int64(), pa.binary()))], ["block", "size", "row"])
+def _counter(length: int, ids: int, filters: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, row in zip(*(c.to_pylist() for c in batch.columns)):
+                found = count_phrases(unpack(size, row), length, ids, filters)
+                for start in range(0, len(found[0]), 1 << 17):
+                    yield pa.record_batch([pa.array(c[start : start + (1 << 17)]) for c in found], ["left", "right", "n"])
 
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return cut(both.applyInArrow(renumber, "block long, size long, row binary"))
+    return count_blocks
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """All phrases that occur at least ``least`` times: (lang, words, a), words being an array.
 
-    Phrases have up to ``longest`` words and stay within a piece, a stretch of text
+    Phrases have up to ``longest`` words, four at most, and stay within a piece, a stretch of text
     without ``.,;:!?`` and line ends. Counts are exact and cover all texts, repeated
     rows included. Only A to Z are lower-cased. A null text counts as empty, a null
     language as ``und``. A row without words counts all words of its language. An
@@ -179,43 +219,24 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     found = cut(found.where((F.col("a") >= least) | F.col("word").isNull()).drop("n"))
     totals = found.where("word IS NULL").select("lang", F.array().cast("array<string>").alias("words"), "a").distinct()
     names, ids = _ranked(found.where("word IS NOT NULL").select("lang", "word", "a").distinct())
-    rows = _renumbered(rows, found.join(names.drop("a"), ["lang", "word"]).select("block", "key", "id"), lambda row: row)
-    names = names.select("id", "lang", F.array("word").alias("words"), "a")
+    if ids >= 1 << 31:
+        raise OverflowError(f"{ids} frequent words are too many to number their pairs in 64 bits; raise the least count")
+    answers = found.join(names.drop("a"), ["lang", "word"]).select("block", "key", "id")
+    rows = cut(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_renumber, "block long, size long, row binary"))
 
-    every = [totals, names.drop("id")]
+    every, filters = [totals, names.select("lang", F.array("word").alias("words"), "a")], []
     for length in range(2, longest + 1):
-        found = rows.mapInArrow(_pairs(ids), "block long, key long, n long")
-        found = cut(found.withColumn("a", F.sum("n").over(Window.partitionBy("key"))).where(F.col("a") >= least).drop("n"))
-        pairs, more = _ranked(found.select("key", "a").distinct())
-        ends = names.select(F.col("id").alias("right"), F.element_at("words", -1).alias("last"))
-        starts = names.select(F.col("id").alias("left"), "lang", "words")
-        new = pairs.withColumns({"left": F.expr(f"key DIV {ids}"), "right": F.col("key") % ids}).join(starts, "left").join(ends, "right")
-        new = cut(new.select("id", "lang", F.concat("words", F.array("last")).alias("words"), "a"))
-        every.append(new.drop("id"))
+        found = rows.select("size", "row").mapInArrow(_counter(length, ids, filters), "left long, right long, n long")
+        found = cut(found.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
         if length < longest:
-            rows = _renumbered(rows, found.join(pairs.drop("a"), "key").select("block", "key", "id"), lambda row, ids=ids: neighbours(row, ids))
-        names, ids = new, more
-    found = every[0]
-    for part in every[1:]:
-        found = found.union(part)
-    return found
-
-
-def _pairs(ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    if ids >= 1 << 31:
-        raise OverflowError(f"{ids} frequent phrases of one length are too many to number their pairs in 64 bits; raise the least count")
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, size, row in zip(*(c.to_pylist() for c in batch.columns)):
-                row = unpack(size, row)
-                both = np.flatnonzero((row[:-1] > 0) & (row[1:] > 0))
-                keys, times = count_pairs(row[both], row[both + 1], ids)
-                for start in range(0, len(keys), 1 << 17):
-                    some = slice(start, start + (1 << 17))
-                    yield pa.record_batch([pa.array(c) for c in (np.full(len(keys[some]), block), keys[some], times[some])], ["block", "key", "n"])
-
-    return count_blocks
+            filters.append(key_filter(found.select("left", "right"), key_hashes))
+        places = [F.expr(f"left DIV {ids}"), F.expr(f"left % {ids}"), *[[], [F.col("right")], [F.expr(f"right DIV {ids}"), F.expr(f"right % {ids}")]][length - 2]]
+        found = found.select("a", *[p.alias(f"id{i}") for i, p in enumerate(places)])
+        for i in range(length):
+            word = names.select(F.col("id").alias(f"id{i}"), F.col("word").alias(f"word{i}"), *["lang"] * (i == 0))
+            found = found.join(word, f"id{i}")
+        every.append(found.select("lang", F.array(*[f"word{i}" for i in range(length)]).alias("words"), "a"))
+    return reduce(DataFrame.union, every)
 
 
 def mine_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:
@@ -228,7 +249,7 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     the language. Ties rank by higher ``a``, then by phrase. See ``frequent_phrases``
     for what counts as a word and for nulls, empty texts and empty tables.
     """
-    counts = cut(frequent_phrases(docs, least, longest).select("lang", "words", F.array_join("words", " ").alias("phrase"), "a"))
+    counts = cut(frequent_phrases(docs, least, longest).withColumn("phrase", F.array_join("words", " ")))
     found = counts.where(F.size("words") > 1)
 
     part = lambda name: counts.where(F.size("words") > 0).select("lang", F.col("phrase").alias(name + "_part"), F.col("a").alias(name))

@@ -167,16 +167,6 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([*map(pa.array, columns), pa.array(np.r_[places, 0]), pa.array(np.r_[times, times.sum()])], ["block", "lang", "word", "key", "n"])
 
 
-def _ranked(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with an ``id`` from 1 in order of falling ``a``, and one more than the highest."""
-    rows = cut(rows.orderBy(F.desc("a"), *[c for c in rows.columns if c != "a"])).withColumn("at", F.monotonically_increasing_id())
-    part = F.shiftright("at", 33).cast("int")
-    sizes = {r.part: r.n for r in rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
-    before = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes, default=0) + 1))]).tolist()
-    first = F.element_at(F.lit(before), part + 1)
-    return rows.withColumn("id", first + F.col("at").bitwiseAND((1 << 33) - 1) + 1).drop("at"), before[-1] + 1
-
-
 def _renumber(left: pa.Table, right: pa.Table) -> pa.Table:
     """A block's row with the words' ids in place of its own numbers, and 0 for rare words."""
     found, ids = (right.column(c).to_numpy() for c in ("key", "id"))
@@ -215,13 +205,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     words = blocks.where("lang IS NOT NULL").select("block", "lang", "words", "places", "times")
     words = words.mapInArrow(_words, "block long, lang string, word string, key long, n long")
     rows = blocks.where("row IS NOT NULL").select("block", "size", "row")
-    found = words.withColumn("a", F.sum("n").over(Window.partitionBy("lang", "word")))
-    found = cut(found.where((F.col("a") >= least) | F.col("word").isNull()).drop("n"))
-    totals = found.where("word IS NULL").select("lang", F.array().cast("array<string>").alias("words"), "a").distinct()
-    names, ids = _ranked(found.where("word IS NOT NULL").select("lang", "word", "a").distinct())
+    # Ids follow frequency closely: each bucket of words ranks its own, and the buckets take turns.
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    same, own = Window.partitionBy("bucket", "lang", "word"), Window.partitionBy("bucket").orderBy(F.desc("a"), "lang", "word")
+    found = words.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))).repartition("bucket")
+    found = found.withColumns({"a": F.sum("n").over(same), "first": F.min("block").over(same) == F.col("block")})
+    found = found.where((F.col("a") >= least) | F.col("word").isNull()).withColumn("id", (F.dense_rank().over(own) - 1) * buckets + F.col("bucket") + 1)
+    found = cut(found.select("block", "key", F.when(F.col("word").isNotNull(), F.col("id")).alias("id"), F.when(F.col("first"), F.struct("lang", "word", "a")).alias("name")))
+    totals = found.where("name IS NOT NULL AND id IS NULL").select("name.lang", F.array().cast("array<string>").alias("words"), "name.a")
+    names = found.where("name IS NOT NULL AND id IS NOT NULL").select("id", "name.*")
+    ids = (names.agg(F.max("id")).head()[0] or 0) + 1
     if ids >= 1 << 31:
         raise OverflowError(f"{ids} frequent words are too many to number their pairs in 64 bits; raise the least count")
-    answers = found.join(names.drop("a"), ["lang", "word"]).select("block", "key", "id")
+    answers = found.where("id IS NOT NULL").select("block", "key", "id")
     rows = cut(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_renumber, "block long, size long, row binary"))
 
     every, filters = [totals, names.select("lang", F.array("word").alias("words"), "a")], []

@@ -257,21 +257,22 @@ def personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     counts = ", ".join(f"n_{k} long" for k in KINDS)
 
-    @F.pandas_udf(f"{counts}, base_sha256 string, spans string")
-    def report(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(f"{counts}, base_sha256 string, base array<struct<start: int, kind: int, end: int>>")
+    def report(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, places in zip(texts, terms):
-            base = base_spans(text)
-            more = [(p["start"], p["end"], len(KINDS)) for p in (places if places is not None else ())]
-            named, every = (",".join(f"{(*KINDS, TERM)[k]}:{a}:{b}" for a, b, k in s) for s in (base, sorted(base + more, key=lambda s: (s[0], s[2]))))
+        for base in map(base_spans, texts):
+            named = ",".join(f"{KINDS[k]}:{a}:{b}" for a, b, k in base)
             kinds = [k for _, _, k in base]
-            rows.append((*map(kinds.count, range(len(KINDS))), hashlib.sha256(named.encode()).hexdigest(), every))
-        return pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+            rows.append((*map(kinds.count, range(len(KINDS))), hashlib.sha256(named.encode()).hexdigest(), [{"start": a, "kind": k, "end": b} for a, b, k in base]))
+        return pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "base"])
 
     kept = [docs[c].alias(f"kept{i}") for i, c in enumerate(keep)]
-    found = _with_terms(docs, [*kept, whole_text(docs["text"]).alias("text")], cut(revealing_terms(docs)))
-    found = found.select(*[f"kept{i}" for i in range(len(keep))], report("text", "terms").alias("s"))
-    return found.select(*[F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)], "s.*")
+    found = _with_terms(docs, [*kept, report(whole_text(docs["text"])).alias("s")], cut(revealing_terms(docs)))
+    more = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), t["end"].alias("end")))
+    every = F.when(F.col("terms").isNull(), F.col("s.base")).otherwise(F.sort_array(F.concat("s.base", more)))
+    names = F.array(*map(F.lit, (*KINDS, TERM)))
+    spans = F.array_join(F.transform(every, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    return found.select(*[F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)], *[f"s.n_{k}" for k in KINDS], "s.base_sha256", spans.alias("spans"))
 
 
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:

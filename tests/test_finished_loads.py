@@ -12,7 +12,9 @@ from tidemark.plans.close import MonthlyClose
 from tidemark.plans.imports import import_runs
 from tidemark.plans.staff_reports import termination_sync_audit
 from tidemark.plans.sync import TerminationConflictError, termination_sync
-from tidemark.sources.tables import TableSet, append_rows, read_table
+from tidemark.sources.files import write_once
+from tidemark.sources.loads import Load, finished_loads, load_records, record_load
+from tidemark.sources.tables import TableSet, read_table
 from tidemark.streaming.status_stream import start_status_stream
 
 AT = dt.datetime(2026, 12, 3, 12, 0)
@@ -36,16 +38,46 @@ def _tables(spark, root):
     )
 
 
-def test_a_half_moved_load_is_ignored_and_its_rerun_complete(spark, scratch):
+def test_a_load_without_a_record_is_ignored_and_its_rerun_complete(spark, scratch):
     tables = _tables(spark, scratch)
-    half = append_rows(table(spark, "earnings", [pay_item(5, month=DECEMBER, at=AT)]), tables.path("earnings"), EARNINGS)
-    assert tables.read(spark, "earnings").count() == 2
-    os.rename(f"{half.path}/_SUCCESS", f"{half.path}/_stopped")  # as a load looks while its files are moved
+    path = tables.path("earnings")
+    # As a load looks that stopped before it was recorded, with Spark's own mark in place.
+    table(spark, "earnings", [pay_item(5, month=DECEMBER, at=AT)]).write.parquet(f"{path}/loads/stopped")
+    assert os.path.exists(f"{path}/loads/stopped/_SUCCESS")
     assert tables.read(spark, "earnings").count() == 1
     assert import_runs(spark, tables, (0,), DECEMBER).counts == {0: 2}
     assert sorted(r.earning_id for r in tables.read(spark, "earnings").collect()) == [1, 5, 5]
 
 
+def test_loads_and_snapshots_count_without_sparks_marks(spark, scratch):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        tables = _tables(spark, scratch)
+        MonthlyClose(spark, tables, DECEMBER, run_types=(0, 2)).run()
+        assert not os.path.exists(f"{tables.current(spark, 'staff')}/_SUCCESS")
+    finally:
+        settings.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert sorted(r.earning_id for r in tables.read(spark, "earnings").collect()) == [1, 5, 5, 6]
+    assert tables.current(spark, "staff") != tables.path("staff")
+
+
+def test_the_record_tells_rows_months_and_keys(spark, scratch):
+    tables = _tables(spark, scratch)
+    import_runs(spark, tables, (0, 2), DECEMBER)
+    found = load_records(spark, tables.path("earnings")).orderBy("number").collect()
+    assert [(r.rows, r.first_key, r.last_key, r.first_month, r.last_month) for r in found] == [(2, 5, 5, DECEMBER, DECEMBER), (1, 6, 6, DECEMBER, DECEMBER)]
+    opened = tables.read(spark, "earnings", keys=(6, 9)).inputFiles()
+    assert not any(found[0].folder in f for f in opened) and any(found[1].folder in f for f in opened)
+
+
+def test_a_second_writer_gets_an_error(spark, scratch):
+    record_load(spark, scratch, Load("a", "a", 1))
+    with pytest.raises(FileExistsError):
+        write_once(spark, f"{scratch}/_load_records/000000000001.json", "{}")
+    assert [load.name for load in finished_loads(spark, scratch)] == ["a"]
+
+
 def test_the_synced_staff_table_is_current_after_a_close(spark, scratch):
     tables = _tables(spark, scratch)
     MonthlyClose(spark, tables, DECEMBER).run()

@@ -1,12 +1,13 @@
 """Streams give the batch job's result whatever the batching, and survive a restart."""
 
 import datetime as dt
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import DECEMBER, STAGING, hr_row, pay_item, sorted_rows, staff_row, table, write_tables
-from tidemark.layouts import MONTHLY, STAFF, SUPPLEMENTARY
+from tidemark.layouts import MONTHLY, STAFF, SUPPLEMENTARY, THIRTEENTH
 from tidemark.plans.backup import incremental_backup
 from tidemark.plans.feed_reports import CLOSE_ORDER
 from tidemark.plans.imports import import_runs
@@ -85,6 +86,23 @@ def test_feed_stream_equals_batch_import(spark, scratch):
     assert sorted_rows(stream.appended(spark)) == sorted_rows(want.rows)
 
 
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_feed_stream_does_not_depend_on_the_order_of_arrival(spark, scratch, order):
+    # Keys 50 to 52 are offered by several runs; the monthly run comes first in a close, then the supplementary one.
+    offered = [(MONTHLY, [50, 51, 60]), (SUPPLEMENTARY, [50, 52, 61, 61]), (THIRTEENTH, [50, 51, 52, 62])]
+    runs = [[pay_item(k, month=DECEMBER, run=rt, amount=f"{rt}.00", at=AT) for k in keys] for rt, keys in offered]
+    batch = TableSet(write_tables(spark, f"{scratch}/batch", earnings=[pay_item(1)], payroll_feed=sum(runs, [])))
+    want = import_runs(spark, batch, CLOSE_ORDER, DECEMBER)
+    path = f"{write_tables(spark, f'{scratch}/stream', earnings=[pay_item(1)])}/earnings.parquet"
+    _arrive(spark, f"{scratch}/incoming", "payroll_feed", [runs[i] for i in order])
+    layout = table(spark, "staging_layout", STAGING)
+    stream = _finish(
+        start_feed_stream(spark, f"{scratch}/incoming", path, layout, f"{scratch}/checkpoint", DECEMBER, CLOSE_ORDER, max_files_per_trigger=1)
+    )
+    assert sorted_rows(stream.appended(spark)) == sorted_rows(want.rows)
+    assert sorted_rows(read_table(spark, path)) == sorted_rows(batch.read(spark, "earnings"))
+
+
 def test_feed_stream_checks_layout_before_writing(spark, scratch):
     root = write_tables(spark, scratch, earnings=[pay_item(10)])
     drifted = table(spark, "staging_layout", [(p, "employee" if p == 2 else n, t) for p, n, t in STAGING])

@@ -31,14 +31,15 @@ def key_bounds(df: DataFrame, key: str = KEY) -> tuple:
     return row[0], row[1]
 
 
-def loaded_keys(earnings: DataFrame, candidates: DataFrame, key: str = KEY) -> DataFrame:
+def loaded_keys(earnings: DataFrame, candidates: DataFrame, key: str = KEY, bounds: tuple | None = None) -> DataFrame:
     """Distinct earnings keys that could match ``candidates``' keys.
 
     Earnings keys grow in load order, so the scan is bounded to the key range
     of the candidates with literal bounds, which reach the Parquet reader as
-    pushed filters and skip row groups whose statistics lie outside it.
+    pushed filters and skip row groups whose statistics lie outside it. Callers that
+    know the range already pass it as ``bounds``.
     """
-    low, high = key_bounds(candidates, key)
+    low, high = bounds or key_bounds(candidates, key)
     keys = earnings.select(key).where(F.col(key).isNotNull())
     if low is None:
         return keys.where(F.lit(False)).distinct()

@@ -5,10 +5,9 @@ never rewrite existing files; each load writes its rows into a new subfolder of
 the table (``loads/<load id>``), so the rows a load added can be read back, and
 counted, after the table has moved on.
 
-Spark moves a load's files into place one by one and marks the folder with
-``_SUCCESS`` when all are there. Readers take only marked loads, so a load that
-was interrupted halfway is not part of the table, and its rerun starts from the
-same rows as the first attempt.
+A finished load is entered in the table's own record (see ``loads``). Readers take
+only recorded loads, so a load that was interrupted halfway is not part of the
+table, and its rerun starts from the same rows as the first attempt.
 
 Snapshot tables (a staff table after an update) are written whole to a new
 path; Parquet files are never updated in place. The newest finished snapshot
@@ -21,6 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,54 +28,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.layouts import LAYOUTS
+from tidemark.sources.files import exists, finished_folders, mark_finished
+from tidemark.sources.loads import KEY, MONTH, Load, finished_loads, outside, record_load, replaced_months
 
 
-#: Marks a folder whose write has finished.
-FINISHED = "_SUCCESS"
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in order.
-
-    The pattern resolves as any path Spark reads does: without a scheme it means
-    the cluster's default file system, not the driver's disk. Only the folders
-    the pattern names are listed, never the files below a match. A failure to
-    list them is raised, not taken for their absence.
-    """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` (a file or a folder) exists."""
-    return bool(matching_paths(spark, path))
-
-
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching ``pattern`` whose write has finished, in order."""
-    return [found.rsplit("/", 1)[0] for found in matching_paths(spark, f"{pattern.rstrip('/')}/{FINISHED}")]
-
-
-def table_paths(spark: SparkSession, path: str) -> list[str]:
-    """What makes up the table at ``path``: its own files and its finished loads (a stream's lie one level deeper)."""
-    path = path.rstrip("/")
-    if not exists(spark, f"{path}/loads"):
-        return [path]
-    own = [f"{path}/*.parquet"] if exists(spark, f"{path}/*.parquet") else []
-    return own + finished_folders(spark, f"{path}/loads/*") + finished_folders(spark, f"{path}/loads/*/*")
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table with a declared schema (no inference) when one is given; unfinished loads are left out."""
+def table_frames(
+    spark: SparkSession, path: str, schema: T.StructType | None, keys: tuple[int | None, int | None] | None
+) -> list[DataFrame]:
+    """What makes up the table at ``path``: its own files and its finished loads, without the months replaced since."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    paths = table_paths(spark, path)
-    if not paths:
+    if not exists(spark, f"{path}/loads"):
+        return [reader.parquet(path)]
+    loads = finished_loads(spark, path)
+    by_months: dict[frozenset[dt.date], list[str]] = {}
+    if exists(spark, f"{path}/*.parquet"):
+        by_months[replaced_months(loads)] = [f"{path}/*.parquet"]
+    for load in loads:
+        gone = replaced_months(loads, load.number)
+        emptied = load.first_month in gone and load.first_month == load.last_month
+        if not emptied and (keys is None or load.may_hold(keys)):
+            by_months.setdefault(gone, []).append(f"{path}/loads/{load.folder}")
+    return [outside(reader.parquet(*paths), months) for months, paths in by_months.items()]
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    keys: tuple[int | None, int | None] | None = None,
+) -> DataFrame:
+    """Read a table with a declared schema (no inference) when one is given; unfinished loads are left out.
+
+    With a range of ``keys``, loads that hold none of them are not opened. Rows with
+    other keys can still be among the result.
+    """
+    frames = table_frames(spark, path.rstrip("/"), schema, keys)
+    if not frames:
         return spark.createDataFrame([], schema or T.StructType([]))
-    return reader.parquet(*paths)
+    return reduce(DataFrame.unionByName, frames)
 
 
 class TableSet:
@@ -106,10 +98,12 @@ class TableSet:
         snapshots = finished_folders(spark, f"{self.root}/{name}_snapshots/*.parquet")
         return snapshots[-1] if snapshots else self.path(name)
 
-    def read(self, spark: SparkSession, name: str, *, declared: bool = True) -> DataFrame:
+    def read(
+        self, spark: SparkSession, name: str, *, declared: bool = True, keys: tuple[int | None, int | None] | None = None
+    ) -> DataFrame:
         """Read the current table ``name`` with its declared layout, or as stored when it has none."""
         schema = LAYOUTS.get(name) if declared else None
-        return read_table(spark, self.current(spark, name), schema)
+        return read_table(spark, self.current(spark, name), schema, keys)
 
 
 def spark_type_of_arrow(arrow_type, physical_type: str | None = None) -> str:
@@ -239,25 +233,42 @@ def new_load_id() -> str:
 
 
 def append_rows(
-    df: DataFrame, target: str, schema: T.StructType, *, load_id: str | None = None, replace: bool = False
+    df: DataFrame,
+    target: str,
+    schema: T.StructType,
+    *,
+    name: str | None = None,
+    replaces: list[str] | None = None,
+    month: dt.date | None = None,
 ) -> Appended:
     """Append ``df`` to the table at ``target``, binding columns by position.
 
-    The rows land in ``<target>/loads/<load id>`` and belong to the table once
-    the whole write has finished. The count is taken
-    from the write itself with an observation, not by evaluating ``df`` again.
-    With ``replace`` a load written again under the same id (a micro-batch run
-    a second time after a failure) replaces its earlier attempt instead of
-    failing, so the load lands exactly once.
+    The rows land in a new folder below ``<target>/loads`` and belong to the table
+    once the load is in its record. Their count and ranges are taken from the write
+    itself with an observation, not by evaluating ``df`` again.
+
+    A load written again under the same ``name`` (a micro-batch run a second time
+    after a failure) takes the place of its earlier attempt, so it lands exactly once.
+    It also takes the place of the loads in ``replaces``, given by folder. With a
+    ``month``, the rows are all that the table then holds of that pay month; without
+    any row, the month stays as it was.
     """
-    spark = df.sparkSession
-    load_dir = f"{target.rstrip('/')}/loads/{load_id or new_load_id()}"
-    observation = Observation(f"append_{uuid.uuid4().hex}")
-    bound = bind_by_position(df, schema).observe(observation, F.count(F.lit(1)).alias("rows"))
-    bound.write.mode("overwrite" if replace else "errorifexists").parquet(load_dir)
-    count = int(observation.get.get("rows", 0))
+    spark, target = df.sparkSession, target.rstrip("/")
+    attempt = new_load_id()
+    folder = f"{name}-{attempt[:8]}" if name else attempt
+    measures = [F.count(F.lit(1)).alias("rows")]
+    for column, kind in ((KEY, "key"), (MONTH, "month")):
+        if column in schema.names:
+            measures += [F.min(column).alias(f"first_{kind}"), F.max(column).alias(f"last_{kind}")]
+    observation = Observation(f"append_{attempt}")
+    bind_by_position(df, schema).observe(observation, *measures).write.parquet(f"{target}/loads/{folder}")
+    found = {"rows": 0} | observation.get
+    if found["rows"] or month is None:
+        earlier = [load.folder for load in finished_loads(spark, target) if load.name == name] if name else []
+        record_load(spark, target, Load(name or folder, folder, replaces=(*earlier, *(replaces or ())), month=month, **found))
     spark.catalog.refreshByPath(target)
-    return Appended(read_table(spark, load_dir, schema), count, load_dir)
+    path = f"{target}/loads/{folder}"
+    return Appended(read_table(spark, path, schema), int(found["rows"]), path)
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
@@ -273,5 +284,6 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     path must not be one the plan of ``df`` reads.
     """
     df.write.mode("overwrite").parquet(path)
+    mark_finished(df.sparkSession, path)
     df.sparkSession.catalog.refreshByPath(path)
     return read_table(df.sparkSession, path, df.schema)

@@ -30,7 +30,7 @@ from tidemark.operators.imports import loaded_keys
 from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_PLAIN, not_exists, not_in_case
 from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
-    batch_load_id,
+    batch_name,
     file_stream,
     record_start_keys,
     stream_loads,
@@ -82,14 +82,14 @@ def start_backup_stream(
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         if case != RIGHT_PLAIN:
             delta = batch if case == RIGHT_EMPTY else batch.where(F.lit(False))
-            append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+            append_rows(delta, backup_path, EARNINGS, name=batch_name(tag, batch_id))
             return
         # The batch is read for its key range and again for the rows: keep it for both.
         rows = batch.where(F.col(KEY).isNotNull()).persist()
         try:
             start_keys = loaded_keys(read_table(batch.sparkSession, keys_path), rows, KEY)
             delta = not_exists(rows, start_keys, KEY)
-            append_rows(delta, backup_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+            append_rows(delta, backup_path, EARNINGS, name=batch_name(tag, batch_id))
         finally:
             rows.unpersist()
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.sources.tables import FINISHED, exists, finished_folders, read_table
+from tidemark.sources.files import FINISHED, exists
+from tidemark.sources.loads import Load, finished_loads
+from tidemark.sources.tables import read_table, write_snapshot
 
 START_KEYS = "start_keys"
 
@@ -33,33 +35,29 @@ def record_start_keys(spark: SparkSession, checkpoint: str, table_path: str, sch
     path = f"{checkpoint.rstrip('/')}/{START_KEYS}"
     if not exists(spark, f"{path}/{FINISHED}"):
         table = read_table(spark, table_path, schema) if exists(spark, table_path) else spark.createDataFrame([], schema)
-        table.select(key).distinct().write.mode("overwrite").parquet(path)
+        write_snapshot(table.select(key).distinct(), path)
     return path
 
 
+def batch_name(tag: str, batch_id: int) -> str:
+    """The name of one micro-batch's load: the same on every attempt of that batch."""
+    return f"{tag}-batch-{batch_id:012d}"
+
+
+def own_loads(spark: SparkSession, target: str, tag: str, without: str | None = None) -> list[Load]:
+    """The stream's loads that the table at ``target`` holds now; ``without`` leaves out one, and what it did."""
+    return [load for load in finished_loads(spark, target, without) if load.name.startswith(f"{tag}-batch-")]
+
+
+def read_loads(spark: SparkSession, target: str, loads: list[Load], schema: T.StructType) -> DataFrame:
+    """The rows of some of a table's loads."""
+    paths = [f"{target.rstrip('/')}/loads/{load.folder}" for load in loads]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def stream_loads(spark: SparkSession, target: str, tag: str, schema: T.StructType) -> DataFrame:
-    """Every row a stream appended to ``target``, from the load folders it wrote."""
-    loads = finished_folders(spark, f"{target.rstrip('/')}/loads/{tag}/*")
-    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
-
-
-def batch_load_id(tag: str, batch_id: int) -> str:
-    """The load folder of one micro-batch: the same on every attempt of that batch."""
-    return f"{tag}/batch={batch_id:012d}"
-
-
-def earlier_loads(spark: SparkSession, target: str, tag: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows the stream appended in micro-batches before ``batch_id`` (its own earlier attempt excluded)."""
-    folder = f"{target.rstrip('/')}/loads/{tag}"
-    if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    return (
-        spark.read.schema(with_batch)
-        .parquet(folder)
-        .where(F.col("batch") < F.lit(batch_id))
-        .drop("batch")
-    )
+    """Every row of a stream that ``target`` holds, from the loads it wrote."""
+    return read_loads(spark, target, own_loads(spark, target, tag), schema)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:

@@ -14,13 +14,14 @@ import would load:
   close order (monthly, supplementary, 13th salary) wins, as it does when the
   runs load one after another.
 
-So once every row has arrived, earnings holds the rows a batch import of
-the same runs adds, whatever the order and batching of arrival. The one case
-an append-only stream cannot undo is a key first offered by a later run and
-offered again, in a later micro-batch, by an earlier run: then the rows of both
-runs are loaded. Each micro-batch writes to a load folder named by its batch id,
-replaced if the batch runs again, and the checkpoint records the consumed
-files, so a restart neither loses nor repeats a row.
+So once every row has arrived, earnings holds the rows a batch import of the same
+runs adds, whatever the order and batching of arrival. For that, the stream can take
+rows back: if a key was loaded from a later run and an earlier run then offers it,
+the micro-batch writes the loads concerned anew, without those rows, together with
+its own. One entry in the table's record puts this load in place of the old ones, so
+readers see all of the change or nothing. A micro-batch that runs again replaces its
+own earlier attempt, and the checkpoint records the consumed files, so a restart
+neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -35,14 +36,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.layouts import EARNINGS, check_run_type
 from tidemark.operators.column_check import CheckResult, check_columns, staging_columns
-from tidemark.operators.imports import loaded_keys
+from tidemark.operators.imports import key_bounds, loaded_keys
 from tidemark.operators.not_in import not_exists
 from tidemark.plans.feed_reports import staging_conversion
+from tidemark.sources.loads import Load
 from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
-    batch_load_id,
+    batch_name,
     file_stream,
-    earlier_loads,
+    own_loads,
+    read_loads,
     record_start_keys,
     stream_loads,
     stream_tag,
@@ -74,20 +77,20 @@ class FeedStream:
 
 def stream_batch_rows(
     batch: DataFrame,
-    start_earnings: DataFrame,
+    start_keys: DataFrame,
     already_loaded: DataFrame,
     pay_month: dt.date,
     run_order: tuple[int, ...],
-) -> DataFrame:
-    """The rows of one micro-batch (earnings layout) to load.
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of one micro-batch (earnings layout) to load, and the loaded rows to take back.
 
     ``already_loaded`` holds what earlier micro-batches of the stream loaded;
-    only its rows sharing a key with the batch are read.
+    only its rows sharing a key with the batch are compared.
     """
     columns = EARNINGS.names
     order = F.array(*[F.lit(rt) for rt in run_order])
     offered = batch.where((F.col("pay_month") == F.lit(pay_month)) & F.col("run_type").isin(*run_order))
-    new = not_exists(offered.toDF(*columns).distinct(), loaded_keys(start_earnings, offered, KEY), KEY)
+    new = not_exists(offered.toDF(*columns).distinct(), loaded_keys(start_keys, offered, KEY), KEY)
     batch_keys = new.select(F.col(KEY).alias("_k")).distinct()
     earlier = already_loaded.join(batch_keys, F.col(KEY).eqNullSafe(F.col("_k")), "left_semi").select(
         *[F.col(c).alias(f"_e_{c}") for c in columns]
@@ -103,12 +106,33 @@ def stream_batch_rows(
         .groupBy("_k")
         .agg(F.min("_rank").alias("_first"))
     )
-    rank = F.array_position(order, F.col("run_type"))
-    return (
-        fresh.join(first_run, F.col(KEY) == F.col("_k"), "left")
-        .where(F.col("_first").isNull() | (rank == F.col("_first")))
-        .select(*columns)
-    )
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        rank = F.array_position(order, F.col("run_type"))
+        return rows.join(first_run, F.col(KEY) == F.col("_k"), "left").withColumn("_late", F.coalesce(rank > F.col("_first"), F.lit(False)))
+
+    late = ranked(earlier.toDF(*columns)).where("_late").select(*columns)
+    return ranked(fresh).where("NOT _late").select(*columns), late
+
+
+def without_rows(
+    spark: SparkSession, earnings_path: str, loads: list[Load], late: DataFrame
+) -> tuple[DataFrame | None, list[str]]:
+    """The loads that hold any of the ``late`` rows, by folder, and all their other rows."""
+    keys = late.select(F.col(KEY).alias("_k"), F.col("run_type").alias("_r")).distinct().persist()
+    try:
+        bounds = keys.agg(F.min("_k"), F.max("_k")).first()
+        loads = [load for load in loads if load.may_hold(tuple(bounds))]
+        if not loads:
+            return None, []
+        same = (F.col(KEY) == F.col("_k")) & (F.col("run_type") == F.col("_r"))
+        rows = read_loads(spark, earnings_path, loads, EARNINGS)
+        held = rows.select(KEY, "run_type", F.col("_metadata.file_path").alias("_file")).join(keys, same, "left_semi")
+        files = {r[0].rsplit("/", 2)[1] for r in held.select("_file").distinct().collect()}
+    finally:
+        keys.unpersist()
+    touched = [load for load in loads if load.folder in files]
+    return read_loads(spark, earnings_path, touched, EARNINGS).join(keys, same, "left_anti"), [load.folder for load in touched]
 
 
 def start_feed_stream(
@@ -151,14 +175,16 @@ def start_feed_stream(
             converted, _ = staging_conversion(kept, expected)
             if converts and converted.where(F.size("_bad_columns") > 0).limit(1).count():
                 raise ValueError(f"micro-batch {batch_id} holds values that do not convert to the staging layout")
-            rows = stream_batch_rows(
-                converted.drop("_bad_columns", "_first"),
-                read_table(session, keys_path),
-                earlier_loads(session, earnings_path, tag, EARNINGS, batch_id),
-                pay_month,
-                run_order,
-            )
-            append_rows(rows, earnings_path, EARNINGS, load_id=batch_load_id(tag, batch_id), replace=True)
+            name = batch_name(tag, batch_id)
+            loads = own_loads(session, earnings_path, tag, without=name)
+            ready = converted.drop("_bad_columns", "_first")
+            bounds = key_bounds(ready, KEY)
+            near = [load for load in loads if load.may_hold(bounds) or load.first_key is None]
+            earlier = read_loads(session, earnings_path, near, EARNINGS)
+            rows, late = stream_batch_rows(ready, read_table(session, keys_path), earlier, pay_month, run_order)
+            others, replaced = without_rows(session, earnings_path, near, late)
+            rows = rows if others is None else rows.unionByName(others)
+            append_rows(rows, earnings_path, EARNINGS, name=name, replaces=replaced)
         finally:
             kept.unpersist()
 

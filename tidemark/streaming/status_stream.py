@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.layouts import HR_STATUS, STAFF
 from tidemark.operators.status import STAFF_KEY, match_status, synced
-from tidemark.sources.tables import finished_folders, read_table
+from tidemark.sources.files import finished_folders, mark_finished
+from tidemark.sources.tables import read_table
 from tidemark.streaming.baseline import file_stream, with_trigger
 
 
@@ -77,7 +78,9 @@ def start_status_stream(
         session = reduced.sparkSession
         staff = read_table(session, staff_path, STAFF)
         snapshot = synced(match_status(staff, reduced), staff.columns)
-        snapshot.write.mode("overwrite").parquet(f"{snapshots_path.rstrip('/')}/batch={batch_id:012d}")
+        path = f"{snapshots_path.rstrip('/')}/batch={batch_id:012d}"
+        snapshot.write.mode("overwrite").parquet(path)
+        mark_finished(session, path)
 
     writer = (
         reduce_status(file_stream(spark, hr_status_path, HR_STATUS, max_files_per_trigger))

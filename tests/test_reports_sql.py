@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from tests.oracle import assert_same_rows, data_dir
-from tidemark.plans import backup, backup_reports, close, earnings_reports, feed_reports, staff_reports
+from tidemark.plans import backup, backup_reports, close, earnings_reports, feed_reports, portal, staff_reports
 
-MODULES = (backup, backup_reports, close, earnings_reports, feed_reports, staff_reports)
+MODULES = (backup, backup_reports, close, earnings_reports, feed_reports, portal, staff_reports)
 PLANS = Path(backup_reports.__file__).parent
 
 

@@ -48,6 +48,24 @@ def convert_text(text: Column, type_name: str) -> Column:
     raise ValueError(f"no conversion rule for type {type_name!r}")
 
 
+def repair_text(text: Column, type_name: str) -> Column:
+    """``text`` with local date and number forms rewritten as ``convert_text`` takes them; all else unchanged.
+
+    Dates may be ``DD/MM/YYYY``. Decimals may have a comma before their last digits,
+    as many as the type's scale allows, with or without points between groups of
+    three digits: ``-1.234,56`` becomes ``-1234.56``.
+    """
+    name, t = type_name.strip().lower(), _stripped(text)
+    if name == "date":
+        local = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+        return F.when(t.rlike(local), F.regexp_replace(t, local, "$3-$2-$1")).otherwise(text)
+    match = _DECIMAL.fullmatch(name)
+    if match and int(match.group(2)) > 0:
+        local = rf"^-?([0-9]+|[0-9]{{1,3}}(\.[0-9]{{3}})+),[0-9]{{1,{match.group(2)}}}$"
+        return F.when(t.rlike(local), F.translate(t, ",.", ".")).otherwise(text)
+    return text
+
+
 def convert_value(value: Column, actual_type: str, expected_type: str) -> Column:
     """A stored value converted to ``expected_type``: text by the strict rules, other types via their text form."""
     if actual_type.strip().lower() == expected_type.strip().lower():

@@ -85,6 +85,13 @@ AUDIT = _fields(
     ("recorded_at", T.TimestampType()),
 )
 
+# Rows of a text delivery that could not be loaded: the key as delivered, and the columns at fault.
+QUARANTINE = _fields(
+    ("pay_month", T.DateType()),
+    ("earning_id_text", T.StringType()),
+    ("bad_columns", T.ArrayType(T.StringType())),
+)
+
 # Layout of each table of a table set, by its name.
 LAYOUTS: dict[str, T.StructType] = {
     "earnings": EARNINGS,

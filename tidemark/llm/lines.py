@@ -25,6 +25,7 @@ MIN_CHARS = 20
 MAX_BROADCAST_LINES = 2_000_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 #: The odd base's inverse modulo 2**64.
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -62,13 +63,17 @@ def edits_within(a: str, b: str, limit: int) -> bool:
 def segment_keys(lines: list[str], probe: bool, edits: int = EDITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index or probe keys of many lines at once: the line's number, the key, and its signature.
 
-    The signature has a bit for each class of characters that occurs an odd number
-    of times. One edit changes at most two of its bits.
+    The signature has a bit for each class of characters, in its lower half, and of
+    pairs of neighbours, in its upper half, that occurs an odd number of times. One
+    edit changes at most two bits of the lower and four of the upper half.
     """
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     first = np.cumsum(sizes) - sizes
-    signature = np.bitwise_xor.reduceat(np.uint64(1) << (codes * BASE >> np.uint64(58)), first)
+    following = np.r_[codes[1:], np.uint64(0)]
+    following[first + sizes - 1] = 0
+    marks = [(codes * BASE ^ other) * MIX >> np.uint64(59) for other in (np.uint64(0), following)]
+    signature = np.bitwise_xor.reduceat(np.uint64(1) << marks[0] ^ np.uint64(1 << 32) << marks[1], first)
     longest = int(sizes.max())
     powers = np.cumprod(np.r_[np.uint64(1), np.full(longest, BASE)], dtype=np.uint64)
     unpowers = np.cumprod(np.r_[np.uint64(1), np.full(longest, UNBASE)], dtype=np.uint64)
@@ -88,7 +93,7 @@ def segment_keys(lines: list[str], probe: bool, edits: int = EDITS) -> tuple[np.
                 ok = np.flatnonzero((a >= 0) & (a + size <= sizes))
                 left = first[ok] + a[ok]
                 value = (sums[left + size[ok]] - sums[left]) * unpowers[a[ok]]
-                value = (value ^ (partner[ok] * parts + i).astype(np.uint64) * BASE) * np.uint64(0xC2B2AE3D27D4EB4F)
+                value = (value ^ (partner[ok] * parts + i).astype(np.uint64) * BASE) * MIX
                 numbers.append(ok)
                 keys.append(value ^ value >> np.uint64(29))
     number = np.concatenate(numbers)
@@ -119,7 +124,8 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     rows = lines.select("h", "line")
     schema = "key long, line long, signature long"
     index, probe = (rows.mapInPandas(keys(p), schema).alias(name) for p, name in ((False, "i"), (True, "p")))
-    alike = F.bit_count(F.col("i.signature").bitwiseXOR(F.col("p.signature"))) <= 2 * edits
+    apart = F.col("i.signature").bitwiseXOR(F.col("p.signature"))
+    alike = (F.bit_count(apart.bitwiseAND(F.lit(0xFFFFFFFF))) <= 2 * edits) & (F.bit_count(F.shiftrightunsigned(apart, 32)) <= 4 * edits)
     meet = (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & alike
     pairs = cut(index.join(probe, meet).select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct())
 

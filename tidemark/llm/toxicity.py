@@ -87,14 +87,17 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
 
 
-def train_machine(texts: list[set[str]], labels: list[int], seed: int = 11) -> ToxicityModel:
-    """The machine from each text's distinct words and its label."""
+def train_machine(texts: list[str], labels: list[int], seed: int = 11) -> ToxicityModel:
+    """The machine from each text's distinct words, joined by blanks, and its label."""
     toxic = np.asarray(labels) > 0
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), 0.0, 0.0, 4.0 if len(texts) and toxic.all() else -4.0)
-    words = sorted(set().union(*texts))
+    vocabulary: set[str] = set()
+    for text in texts:
+        vocabulary.update(text.split(" ") if text else ())
+    words = sorted(vocabulary)
     place = {w: i for i, w in enumerate(words)}
-    rows = [np.fromiter((place[w] for w in sorted(t)), int, len(t)) for t in texts]
+    rows = [np.array([place[w] for w in text.split(" ")] if text else [], np.int32) for text in texts]
     bad = np.bincount(np.concatenate([r for r, y in zip(rows, toxic) if y]), minlength=len(words))
     good = np.bincount(np.concatenate([r for r, y in zip(rows, toxic) if not y]), minlength=len(words))
 
@@ -179,13 +182,13 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray, dice: np.ra
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """The machine for ``labels.toxic``, learnt from at most ``max_rows`` labelled texts."""
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("string")
     def distinct(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(sentence_words(t)) for t in texts], dtype=object)
+        return pd.Series([" ".join(sorted(sentence_words(t))) for t in texts], dtype=object)
 
-    rows = labelled_sample(docs, labels, "toxic", max_rows).select("label", distinct("text").alias("words")).toPandas()
-    found = sorted((sorted(w), int(y > 0)) for y, w in rows.itertuples(index=False))
-    return train_machine([set(w) for w, _ in found], [y for _, y in found])
+    rows = labelled_sample(docs, labels, "toxic", max_rows).select(distinct("text").alias("words"), "label")
+    found = sorted((r.words, int(r.label > 0)) for r in rows.toLocalIterator())
+    return train_machine([w for w, _ in found], [y for _, y in found])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tidemark.llm import credentials, katz, lines, mixing, neighbours, pieces, quality, simhash, sketches
+from tidemark.llm import credentials, katz, lines, mixing, neighbours, pieces, quality, simhash, sketches, toxicity
 
 
 def documents(spark, rows):
@@ -106,6 +106,40 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_no_document_comes_more_than_twice_and_any_column_passes(spark):
+    rows = [(i, "" if i % 3 else "w " * 9, "abc"[i % 3], i, 1, None) for i in range(90)] + [(i, "" if i % 2 else "v v", "d", i, 1, None) for i in range(90, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target long, passes int, s string")
+    mixed = mixing.mix_sources(docs)
+    times = Counter(r.doc_id for r in mixed.collect())
+    assert mixed.columns == docs.columns and max(times.values()) == 2
+
+
+def test_toxic_words_are_learnt_with_their_spellings():
+    # The insult and all other words are made up for the test.
+    dice = random.Random(4)
+    words = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(300)]
+    texts = [sorted({*dice.choices(words, k=30), *["wortling"] * (i % 4 == 0)}) for i in range(200)]
+    model = toxicity.train_machine([" ".join(t) for t in texts] + [""], [int(i % 4 == 0) for i in range(200)] + [0])
+    chances = [model.chance(m) for m in model.margins(["wortling", "wor-tlinng", *words[:50]])]
+    assert min(chances[:2]) > 0.5 > max(chances[2:])
+
+
+def test_close_lines_match_brute_force_among_near_copies(spark):
+    dice = random.Random(8)
+    words = ["".join(dice.choices("abcdefghij", k=5)) for _ in range(50)]
+    base = dice.choices(words, k=12)
+    texts = set()
+    while len(texts) < 120:  # copies with a changed word or up to three changed characters
+        line = list(" ".join([*base[:7], dice.choice(words), *base[8:]]) if dice.random() < 0.5 else " ".join(base))
+        for _ in range(dice.randrange(4)):
+            line[dice.randrange(len(line))] = dice.choice("xyz")
+        texts.add("".join(line))
+    texts = sorted(texts, key=lambda t: dice.random())
+    near = [any(lines.edits_within(t, u, 2) for u in texts[:i]) for i, t in enumerate(texts)]
+    found = {r.doc_id for r in lines.repeated_lines(documents(spark, [(i, t, "s", "x") for i, t in enumerate(texts)])).collect()}
+    assert found == {i for i, late in enumerate(near) if late} and 10 < len(found) < 110
+
+
 def test_sketches_merge_and_estimate(spark):
     row = spark.sql("SELECT 'a b c d e f g' AS a, 'c d e f g h' AS b, 'a b c d e f g h' AS both, '' AS none")
     a, b, both, none = (sketches.sketch(row[c]) for c in ("a", "b", "both", "none"))

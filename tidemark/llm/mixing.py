@@ -122,8 +122,10 @@ def _small(table: DataFrame) -> DataFrame:
 
 def _with_copies(docs: DataFrame, keep: list[Column]) -> DataFrame:
     plan = _small(cut(mix_plan(docs))).withColumnRenamed("source", "s")
-    copies = F.col("passes") + (mix_bucket(docs) < F.col("threshold")).cast("int")
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("s"))).select(*keep, copies.cast("long").alias("copies"), "source_size", "target")
+    # Only named columns meet the plan, so those of the documents can't clash with it.
+    rows = docs.select(*keep, docs["source"].alias("own_source"), mix_bucket(docs).alias("own_bucket"))
+    copies = F.least(F.col("passes") + (F.col("own_bucket") < F.col("threshold")).cast("int"), F.lit(MAX_REPEATS))
+    return rows.join(plan, F.col("own_source").eqNullSafe(F.col("s"))).withColumn("copies", copies.cast("long"))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

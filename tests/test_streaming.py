@@ -2,6 +2,7 @@
 
 import datetime as dt
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,6 +139,21 @@ def test_status_stream_final_state_equals_batch_sync(spark, scratch):
     assert sorted_rows(got) == sorted_rows(want.rows)
 
 
+def test_one_status_row_rewrites_one_bucket_of_staff(spark, scratch):
+    staff = [staff_row(i, i) for i in range(1, 40)] + [staff_row(50, 5), staff_row(60, None)]
+    root = write_tables(spark, scratch, staff=staff)
+    incoming, snapshots = f"{scratch}/incoming", f"{scratch}/snapshots"
+    first, later = dt.date(2026, 11, 30), dt.date(2026, 12, 9)
+    for n, rows in enumerate([[hr_row(i, first) for i in range(1, 9)], [hr_row(5, later)]]):
+        _arrive(spark, f"{incoming}/{n}", "hr_status", [rows])
+        stream = _finish(start_status_stream(spark, f"{root}/staff.parquet", incoming, snapshots, f"{scratch}/checkpoint"))
+    batches = sorted(Path(snapshots).glob("batch=*"))
+    assert len(list(batches[-1].glob("bucket=*"))) == 1
+    found = stream.latest(spark).collect()
+    assert sorted(r.staff_id for r in found) == sorted(r[0] for r in staff)
+    assert {r.staff_id: r.dismissal_date for r in found if r.dismissal_date} == {i: first for i in range(1, 9)} | {5: later, 50: later}
+
+
 def test_backup_stream_on_the_live_table_picks_up_new_loads(spark, scratch):
     feed = [pay_item(30, month=DECEMBER, at=AT), pay_item(31, month=DECEMBER, run=SUPPLEMENTARY, at=AT)]
     tables = TableSet(

@@ -41,6 +41,7 @@ def best_phrases(rows, least, top):
 @pytest.mark.parametrize("block", [50, 1 << 21])
 def test_best_phrases_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK", block)
+    monkeypatch.setattr(phrases, "SLICE", 37)
     monkeypatch.setattr(phrases, "EDGE", 4)  # dense tiles on few words
     dice = random.Random(4)
     words = ["New", "york", "City", "Ünit", "ünit", "a", "a", "the\tof", "x.y", "end!", "汉字", "b\n", " ", "q"]

@@ -31,8 +31,10 @@ TOP = 2000
 SWALLOWED = 80
 SCALE = 2_000_000
 
-#: Tokens that are counted together, which bounds a task's memory.
+#: Tokens that share one list of words, which bounds a task's memory.
 BLOCK = 5_000_000
+#: Places in a block whose phrases are counted at once.
+SLICE = 2_000_000
 #: Ids along a tile's edge, and the tiles along the edge of the corner that may be dense.
 EDGE = 512
 CORNER = 8
@@ -125,7 +127,7 @@ def count_phrases(row: np.ndarray, length: int, ids: int, filters: list[np.ndarr
 BLOCKS = "block long, size long, row binary, lang string, words binary, places binary, times binary"
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_words(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as rows of numbers, and per block and language what the numbers stand for."""
     names = [field.split()[0] for field in BLOCKS.split(", ")]
     types = [pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
@@ -150,7 +152,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows.append(np.fromiter(map(known[lang].__getitem__, words), np.int32, len(words)))
             rows.append(np.zeros(1, np.int32))
             size += len(words) + 1
-            if size >= BLOCK:
+            if size >= limit:
                 yield finished()
                 rows, known, numbers, size = [], {}, count(1), 0
     if rows:
@@ -184,9 +186,11 @@ def _counter(length: int, ids: int, filters: list[np.ndarray]) -> Callable[[Iter
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, row in zip(*(c.to_pylist() for c in batch.columns)):
-                found = count_phrases(unpack(size, row), length, ids, filters)
-                for start in range(0, len(found[0]), 1 << 17):
-                    yield pa.record_batch([pa.array(c[start : start + (1 << 17)]) for c in found], ["left", "right", "n"])
+                row = unpack(size, row)
+                for first in range(0, size, SLICE):  # slices overlap by the words that a phrase needs after its first
+                    found = count_phrases(row[first : first + SLICE + length - 1], length, ids, filters)
+                    for start in range(0, len(found[0]), 1 << 17):
+                        yield pa.record_batch([pa.array(c[start : start + (1 << 17)]) for c in found], ["left", "right", "n"])
 
     return count_blocks
 
@@ -201,7 +205,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     empty table gives no rows. Columns other than ``text`` and ``lang`` play no part.
     """
     texts = docs.select(F.coalesce(docs["lang"], F.lit("und")).alias("lang"), docs["text"].cast("binary").alias("text")).where("text IS NOT NULL")
-    blocks = cut(texts.mapInArrow(_number_words, BLOCKS))
+    limit = BLOCK
+    blocks = cut(texts.mapInArrow(lambda batches: _number_words(batches, limit), BLOCKS))
     words = blocks.where("lang IS NOT NULL").select("block", "lang", "words", "places", "times")
     words = words.mapInArrow(_words, "block long, lang string, word string, key long, n long")
     rows = blocks.where("row IS NOT NULL").select("block", "size", "row")

@@ -25,10 +25,10 @@ from tidemark.operators.not_in import not_in
 from tidemark.operators.status import match_status, status_by_staff
 from tidemark.plans import audit
 from tidemark.plans.backup import incremental_backup
-from tidemark.plans.feed_reports import checked_extract, feed_check
+from tidemark.plans.feed_reports import CLOSE_ORDER, checked_extract, feed_check
 from tidemark.plans.imports import load_run
 from tidemark.plans.period import close_month
-from tidemark.plans.sync import termination_sync
+from tidemark.plans.sync import snapshot_changes, termination_sync
 from tidemark.sources.tables import TableSet, new_load_id
 
 JOB = "monthly_close"
@@ -159,3 +159,34 @@ class MonthlyClose:
 def close_preview(spark: SparkSession, root: str) -> DataFrame:
     """Rows each step of the default monthly close would affect, without writing anything."""
     return MonthlyClose(spark, root).preview()
+
+
+def catch_up_close(
+    spark: SparkSession,
+    tables: TableSet | str,
+    until: dt.date | None = None,
+    run_types: tuple[int, ...] = CLOSE_ORDER,
+) -> DataFrame:
+    """Close every month the HR extract covers up to ``until``, oldest first, and return all audits.
+
+    Each close starts from the tables the one before it left. ``changed_rows`` of the
+    termination sync counts the staff rows whose dismissal date it changed. If the column
+    check blocks the first close, the later months are not started and report 0. After a
+    stop, a rerun skips the steps recorded as done.
+    """
+    tables = TableSet.of(tables)
+    until = until or close_month(spark, tables)
+    offered = tables.read(spark, "payroll_feed").where(F.col("pay_month") <= F.lit(until)).select("pay_month").distinct()
+    report, blocked = [], False
+    for month in sorted(r.pay_month for r in offered.collect()):  # a month is one row here, however many rows it has
+        close = MonthlyClose(spark, tables, month, run_types)
+        if blocked:
+            report += [(month, step, order, 0, 0 if step == "termination_sync" else None) for step, order in close.steps]
+            continue
+        before = tables.current(spark, "staff")
+        steps = [tuple(r) for r in close.run().collect()]
+        blocked = not close.closed
+        after = tables.current(spark, "staff")
+        changed = snapshot_changes(spark, before, after).count() if after != before else 0
+        report += [(month, *step, changed if step[0] == "termination_sync" else None) for step in steps]
+    return spark.createDataFrame(report, f"pay_month date, {AUDIT_SCHEMA}, changed_rows bigint")

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import utc_month
 from tidemark.layouts import EARNINGS, MONTHLY
 from tidemark.operators.imports import planned_loads
 from tidemark.operators.status import match_status, status_by_staff, synced
-from tidemark.plans.feed_reports import checked_extract
+from tidemark.plans.feed_reports import CLOSE_ORDER, checked_extract
 from tidemark.plans.period import close_month
 from tidemark.sources.tables import TableSet, write_snapshot
 
@@ -135,3 +136,80 @@ def pay_after_dismissal(spark: SparkSession, root: str) -> DataFrame:
         F.min("pay_month").alias("first_month"), F.max("pay_month").alias("last_month"),
         F.count_distinct("pay_month").alias("months"), F.count(F.lit(1)).alias("items"), _sum(_paid("C")).alias("credits"),
     )
+
+
+def status_periods(hr_status: DataFrame) -> DataFrame:
+    """The status HR had on record for each staff number, by month: (_no, status_code, _from, _until).
+
+    A month takes the last status recorded by its end, the least code if several were
+    recorded at that instant. It holds until the next month with a record, ``_until``,
+    which is NULL for the latest one.
+    """
+    latest = F.min(F.struct((-F.unix_micros("recorded_at")).alias("at"), "status_code"))
+    months = hr_status.where(F.col("staff_no").isNotNull()).groupBy(
+        F.col("staff_no").alias("_no"), utc_month(F.col("recorded_at")).alias("_from")
+    ).agg(latest["status_code"].alias("status_code"))
+    return months.withColumn("_until", F.lead("_from").over(Window.partitionBy("_no").orderBy("_from")))
+
+
+def personnel_spending_12_months(spark: SparkSession, root: str) -> DataFrame:
+    """What each body paid staff of each status, per month and over the twelve months up to it.
+
+    Credits are added up per staff number, body and month before they meet the status
+    history, so a collective staff number joins as a few rows. Every pair of body and
+    status has a row for every month from the first to the last with any pay.
+    """
+    tables = TableSet(root)
+    earnings = tables.read(spark, "earnings")
+    first, last = (earnings.agg(F.trunc(f("pay_month"), "month").alias("m")).scalar() for f in (F.min, F.max))
+    pay = (
+        earnings.distinct()
+        .groupBy("staff_no", "body_code", F.trunc("pay_month", "month").alias("month"))
+        .agg(_sum(_paid("C")).alias("spent"))
+    )
+    periods = status_periods(tables.read(spark, "hr_status"))
+    held = (F.col("staff_no") == F.col("_no")) & (F.col("month") >= F.col("_from"))
+    held &= F.col("_until").isNull() | (F.col("month") < F.col("_until"))
+    groups = ["body_code", "status_code"]
+    monthly = pay.join(periods, held, "left").groupBy(*groups, "month").agg(_sum(F.col("spent")).alias("spent"))
+    # One row per group carries its months; those without pay are filled in from the range of all groups.
+    by_group = monthly.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("month", "spent"))).alias("_by_month"))
+    every = by_group.select(*groups, "_by_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    year = Window.partitionBy(*groups).orderBy("month").rowsBetween(-11, 0)
+    return every.select(
+        *groups, "month", F.coalesce(F.col("_by_month")[F.col("month")], F.lit(0)).cast(MONEY).alias("spent")
+    ).withColumn("spent_12_months", F.sum("spent").over(year).cast(MONEY))
+
+
+def import_unusual_pay(spark: SparkSession, root: str, factor: int = 3) -> DataFrame:
+    """Pay of the closing month that is over ``factor`` times what someone usually gets for an item, or under that part of it.
+
+    The closing month holds what earnings has of it and what an import of all runs would
+    add. Usual pay is the median of the earlier months, the lower middle one if their
+    number is even. Each person, body and item has one sum per month, so the list that the
+    median is taken from is as long as the history has months, however many rows it has.
+    """
+    tables = TableSet(root)
+    rows = tables.read(spark, "earnings")
+    closing = close_month(spark, tables)
+    source, check = checked_extract(spark, tables)
+    if not check.blocks:
+        rows = rows.unionByName(planned_loads(source, rows, closing, CLOSE_ORDER).toDF(*EARNINGS.names))
+    keys = ["staff_no", "body_code", "item_code"]
+    month = F.trunc("pay_month", "month")
+    monthly = (
+        rows.where(F.col("staff_no").isNotNull() & F.col("amount").isNotNull() & (month <= F.lit(closing)))
+        .distinct()
+        .groupBy(*keys, month.alias("month"))
+        .agg(F.sum("amount").cast(MONEY).alias("pay"))
+    )
+    now = F.col("month") == F.lit(closing)
+    past = F.sort_array(F.collect_list(F.when(~now, F.col("pay"))))
+    found = monthly.groupBy(*keys).agg(F.max(F.when(now, F.col("pay"))).alias("amount"), past.alias("_past"))
+    months = F.size("_past")
+    return (
+        found.where(F.col("amount").isNotNull() & (months > 0))
+        .select(*keys, "amount", F.col("_past")[F.floor((months - 1) / 2).cast("int")].alias("usual_amount"), months.cast("long").alias("past_months"))
+        .where("usual_amount > 0")
+        .where((F.col("amount") > factor * F.col("usual_amount")) | (factor * F.col("amount") < F.col("usual_amount")))
+    )

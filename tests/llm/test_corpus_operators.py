@@ -1,5 +1,6 @@
 """Corpus operators on small rows made up here, against brute force and exact round trips."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -211,6 +212,39 @@ def test_inferred_formats_find_unmarked_credentials():
     assert base == [(56, 96, "hex")] and spans == [(15, 55, "hex"), (56, 96, "hex")]
 
 
+def test_a_kind_of_credential_in_one_document_is_learnt(spark):
+    # The access keys are random characters made up for the test.
+    dice = random.Random(2)
+    ordinary = [" ".join("".join(dice.choices("etaoinshrdlu", k=14)) for _ in range(20)) for _ in range(400)]
+    keys = " ".join("AKIA" + "".join(dice.choices("ABCDEFGHIJ0123456789", k=16)) for _ in range(30))
+    docs = documents(spark, [(i, t, "s", "x") for i, t in enumerate([*ordinary, keys, None, ""])]).repartition(7)
+    finder = credentials.train_finder(docs, max_examples=50)
+    assert [kind for kind, _, _ in finder.formats] == ["access"]
+    assert credentials.train_finder(docs.limit(0)).formats == []
+
+
+def test_long_credentials_are_learnt_in_parts_and_overlaps_match_brute_force():
+    dice = random.Random(3)
+    secret = "".join(dice.choices("0123456789abcdef", k=300))  # made up for the test
+    parts = [e for kind, e in credentials.labelled_examples(f"x {secret} y") if kind == "hex"]
+    assert "".join(parts) == secret and all(64 < len(p) <= 128 for p in parts)
+    for _ in range(300):
+        spans = sorted((a, a + dice.randrange(1, 9), "hex") for a in dice.choices(range(40), k=dice.randrange(5)))
+        meets, start = credentials.overlaps(spans), dice.randrange(40)
+        assert meets(start, start + 4) == any(start < b and a < start + 4 for a, b, _ in spans)
+
+
+@pytest.mark.parametrize("report, label, least", [(quality.quality_report, "quality", 0.95), (toxicity.toxicity_report, "toxic", 0.93)])
+def test_classifiers_mark_documents_they_never_saw(spark, report, label, least):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(f"{label} IS NOT NULL")
+    rows = report(spark, tables).where("held_out").join(labels, "doc_id").select("score", label, "predicted").collect()
+    good, bad = ([r.score for r in rows if (r[label] > 0) == side] for side in (True, False))
+    wins = np.searchsorted(np.sort(bad), good, "left") + np.searchsorted(np.sort(bad), good, "right")
+    assert wins.mean() / 2 / len(bad) > least
+    assert np.mean([r.predicted == r[label] for r in rows]) > 0.9
+
+
 @pytest.mark.parametrize("text", ["", "password: token: abcdefghijklmnop", "secret=short"])
 def test_short_assignments_are_dropped(text):
     assert credentials.base_spans(text) == []

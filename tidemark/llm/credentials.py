@@ -1,7 +1,7 @@
 """Finding secrets: fixed patterns, and formats inferred from the credentials they find.
 
-The patterns label credentials in a sample of documents. From these, and from
-ordinary long tokens, grammar inference builds probabilistic automata: a prefix
+The patterns label credentials in all documents. From a bounded sample of each kind,
+and of ordinary long tokens, grammar inference builds probabilistic automata: a prefix
 tree of the examples whose states are merged while their statistics agree. Every
 long token of every text is then scored by its likelihood under each format, and
 becomes a secret if it fits a credential format better than ordinary text.
@@ -12,11 +12,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +37,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = ("passw", "secret", "token", "api")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
-#: Documents the examples come from, and most examples of a format.
-SAMPLED_DOCUMENTS = 20_000
+#: Most examples that a format is learnt from. Longer credentials are cut into examples of this length at most.
 MAX_EXAMPLES = 600
 LONGEST_EXAMPLE = 128
+#: Groups that the tasks' samples are first merged in, so that no task merges those of all others.
+MERGING_GROUPS = 1024
 #: How sure two states must differ, by Hoeffding's bound, to stay apart.
 ALPHA = 0.05
 UNSEEN = 1e-4
@@ -60,6 +64,33 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
+def overlaps(spans: list[tuple[int, int, str]]) -> Callable[[int, int], bool]:
+    """Tells whether a place meets any of the spans, which come in order of their starts."""
+    starts, reach = [a for a, _, _ in spans], list(accumulate((b for _, b, _ in spans), max))
+
+    def meets(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return meets
+
+
+def in_parts(token: str) -> list[str]:
+    """A token cut into equal parts of at most the longest example's length."""
+    size = math.ceil(len(token) / math.ceil(len(token) / LONGEST_EXAMPLE))
+    return [token[at : at + size] for at in range(0, len(token), size)]
+
+
+def labelled_examples(text: str) -> Iterator[tuple[str, str]]:
+    """The secret parts of a text's credentials by kind, and its ordinary long tokens under an empty kind."""
+    base = base_spans(text)
+    for start, end, kind in base:
+        found = ASSIGN.fullmatch(text, start, end) if kind == "assign" else None
+        yield from ((kind, part) for part in in_parts(found[2] if found else text[start:end]))
+    meets = overlaps(base)
+    yield from (("", part) for m in CANDIDATE.finditer(text) if not meets(m.start(), m.end()) for part in in_parts(m[0]))
+
+
 class Automaton:
     """A probabilistic automaton over character classes, inferred from examples."""
 
@@ -168,40 +199,46 @@ class SecretFinder:
         if not any(map(self.kind, set(CANDIDATE.findall(text)))):
             return base, base
         more = [(m.start(), m.end(), self.kind(m[0])) for m in CANDIDATE.finditer(text) if self.kind(m[0])]
-        more = [s for s in more if not any(s[0] < b and a < s[1] for a, b, _ in base)]
+        meets = overlaps(base)
+        more = [s for s in more if not meets(s[0], s[1])]
         return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def train_finder(docs: DataFrame, max_documents: int = SAMPLED_DOCUMENTS) -> SecretFinder:
-    """Formats inferred from at most ``max_documents`` documents, chosen by the hash of their ids."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
+def train_finder(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SecretFinder:
+    """Formats inferred from at most ``max_examples`` distinct credentials of each kind.
+
+    The patterns run over every document first. The sample is the examples with the
+    smallest hashes, so a kind that a single document holds is learnt as well.
+    """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        few: dict[str, dict[str, int]] = {kind: {} for kind in ("", *KINDS)}
+        limit = dict.fromkeys(few, 1 << 63)
         for batch in batches:
-            rows = []
             for text in batch["text"]:
-                base = base_spans(text)
-                for start, end, kind in base:
-                    found = ASSIGN.fullmatch(text, start, end) if kind == "assign" else None
-                    rows.append((kind, found[2] if found else text[start:end]))
-                other = [m[0] for m in CANDIDATE.finditer(text) if not any(m.start() < b and a < m.end() for a, b, _ in base)]
-                rows += [("", t) for t in other[:3]]  # a few of each document are enough to learn from
-            yield pd.DataFrame(rows, columns=["kind", "example"])
-
-    found = (
-        docs.select("doc_id", whole_text(docs["text"]).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text")
-        .mapInPandas(examples, "kind string, example string")
-        .where(F.length("example") <= LONGEST_EXAMPLE)
-        .distinct()
+                for kind, example in set(labelled_examples(text)):
+                    number = xxhash.xxh64_intdigest(example) >> 1
+                    if number < limit[kind]:
+                        few[kind][example] = number
+                        if len(few[kind]) > 2 * max_examples:  # cut back now and then, not at every example
+                            few[kind] = dict(sorted(few[kind].items(), key=lambda e: (e[1], e[0]))[:max_examples])
+                            limit[kind] = max(few[kind].values()) + 1
+        yield pd.DataFrame([(k, n, e) for k, found in few.items() for e, n in found.items()], columns=["kind", "number", "example"])
+
+    def smallest(example: Column) -> Column:
+        return F.slice(F.sort_array(F.collect_set(example)), 1, max_examples).alias("few")
+
+    merged = (
+        docs.select(whole_text(docs["text"]).alias("text"))
+        .mapInPandas(examples, "kind string, number long, example string")
+        .groupBy("kind", (F.spark_partition_id() % MERGING_GROUPS).alias("group"))
+        .agg(smallest(F.struct("number", "example")))
+        .select("kind", F.explode("few").alias("one"))
+        .groupBy("kind")
+        .agg(smallest(F.col("one")))
     )
-    # At most so many of each kind, by hash. The sample bounds what is gathered here.
-    order = F.struct(F.xxhash64("example"), "example")
-    few = found.groupBy("kind").agg(F.slice(F.sort_array(F.collect_list(order)), 1, MAX_EXAMPLES).alias("few"))
-    rows = [(r.kind, e.example) for r in few.orderBy("kind").collect() for e in r.few]
-    by_kind = {kind: [e for k, e in rows if k == kind] for kind in ("", *KINDS)}
-    return SecretFinder({k: by_kind[k] for k in KINDS}, by_kind[""])
+    found = {r.kind: [e.example for e in r.few] for r in merged.collect()}  # four rows of a bounded size
+    return SecretFinder({k: found.get(k, []) for k in KINDS}, found.get("", []))
 
 
 def secret_spans(spark: SparkSession, finder: SecretFinder, text: Column) -> Column:

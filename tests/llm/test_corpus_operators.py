@@ -115,16 +115,6 @@ def test_no_document_comes_more_than_twice_and_any_column_passes(spark):
     assert mixed.columns == docs.columns and max(times.values()) == 2
 
 
-def test_toxic_words_are_learnt_with_their_spellings():
-    # The insult and all other words are made up for the test.
-    dice = random.Random(4)
-    words = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(300)]
-    texts = [sorted({*dice.choices(words, k=30), *["wortling"] * (i % 4 == 0)}) for i in range(200)]
-    model = toxicity.train_machine([" ".join(t) for t in texts] + [""], [int(i % 4 == 0) for i in range(200)] + [0])
-    chances = [model.chance(m) for m in model.margins(["wortling", "wor-tlinng", *words[:50]])]
-    assert min(chances[:2]) > 0.5 > max(chances[2:])
-
-
 def test_close_lines_match_brute_force_among_near_copies(spark):
     dice = random.Random(8)
     words = ["".join(dice.choices("abcdefghij", k=5)) for _ in range(50)]

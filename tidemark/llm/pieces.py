@@ -197,21 +197,22 @@ def load_codec(model_file: str | None = None) -> Codec:
     return Codec((Path(model_file) if model_file else Path(os.environ["TOKENIZER_DIR"]) / MODEL).read_bytes())
 
 
-def encode_texts(docs: DataFrame, codec: Codec, spans: bool = True) -> DataFrame:
-    """The columns of ``docs`` and a struct ``pieces``: ids, and their start and end bytes in the text.
+def encode_texts(docs: DataFrame, codec: Codec) -> DataFrame:
+    """The columns of ``docs`` and a struct ``pieces``: ids, their start and end bytes in the text, and the text they decode to.
 
-    Without ``spans`` the struct has the ids alone. A null text counts as empty and
-    has only the begin and end ids. A column named ``pieces`` is replaced.
+    A null text counts as empty and has only the begin and end ids. A column named
+    ``pieces`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    names = ["ids", "starts", "ends"] if spans else ["ids"]
 
-    @F.pandas_udf(", ".join(f"{n} array<int>" for n in names))
+    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = shared.value
         for texts in batches:
             for i in range(0, len(texts), BLOCK):  # small blocks, as pieces take more memory than text
-                rows = [[getattr(e, n) for n in names] for e in shared.value.encode_all(texts.iloc[i : i + BLOCK].tolist())]
-                yield pd.DataFrame(rows, columns=names)
+                found = codec.encode_all(texts.iloc[i : i + BLOCK].tolist())
+                rows = [(e.ids.astype(np.int32), e.starts.astype(np.int32), e.ends.astype(np.int32), codec.decode(e.ids)) for e in found]
+                yield pd.DataFrame(rows, columns=["ids", "starts", "ends", "decoded"])
 
     return docs.withColumn("pieces", encode(whole_text(docs["text"])))
 

@@ -81,6 +81,15 @@ def test_fingerprints_two_bits_apart_share_a_key():
         assert set(keys[place == 0]) & set(keys[place == 1])
 
 
+def test_words_near_fingerprints_are_never_broadcast(spark):
+    """They outnumber the fingerprints many times over, which Spark does not foresee."""
+    prints = spark.createDataFrame([(1 << a | 1 << b, 100 * a + b) for a in range(43, 64) for b in range(43, a) if a < 63], "print long, doc long")
+    links = simhash.near_links(prints)
+    assert links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [word" in plan and "BroadcastHashJoin [word" not in plan
+
+
 def test_near_duplicate_components_match_brute_force(spark):
     dice = random.Random(5)
     base = [" ".join(dice.choices("abcdefgh", k=120)) for _ in range(6)]

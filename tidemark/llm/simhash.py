@@ -12,7 +12,7 @@ the next; a segment has one or six of these.
 
 Fingerprints that share a key are candidates. They are verified through the words
 one bit away from them: two fingerprints share such a word only if they differ in
-at most two bits. Each word links its fingerprints to the smallest one, so a group
+at most two bits. Only bits that vary among the candidates of a key are tried. Each word links its fingerprints to the smallest one, so a group
 of many variants yields as many links as members, not all its pairs.
 """
 
@@ -121,14 +121,21 @@ def near_links(prints: DataFrame) -> DataFrame:
             yield pd.DataFrame({"key": key, "print": batch["print"].to_numpy()[place], "doc": batch["doc"].to_numpy()[place]})
 
     keyed = prints.mapInPandas(keys, "key long, print long, doc long")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    candidates = keyed.join(shared, "key").select("print", "doc").distinct()
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(BITS)])
-    near = candidates.select("doc", "print", F.explode(flips).alias("flip")).select(
-        "doc", F.col("print").bitwiseXOR(F.col("flip")).alias("word")
+    # Fingerprints with a common key differ from each other only in the bits that vary among them.
+    shared = (
+        keyed.groupBy("key")
+        .agg(F.count("*").alias("n"), F.bit_or("print").bitwiseXOR(F.bit_and("print")).alias("varying"))
+        .where((F.col("n") > 2) | (F.col("n") == 2) & (F.bit_count("varying") <= 2))
+        .select("key", "varying")
     )
+    candidates = keyed.join(shared, "key").groupBy("print", "doc").agg(F.bit_or("varying").alias("varying"))
+    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(BITS)])
+    near = candidates.select(
+        "doc", "print", F.explode(F.filter(flips, lambda flip: flip.bitwiseAND(F.col("varying")) == flip)).alias("flip")
+    ).select("doc", F.col("print").bitwiseXOR(F.col("flip")).alias("word"))
     heads = near.groupBy("word").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").select("word", "b")
-    return near.join(heads, "word").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
+    # Spark takes the words to be as few as their fingerprints, and would broadcast them.
+    return near.hint("merge").join(heads, "word").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -81,6 +81,14 @@ def test_fingerprints_two_bits_apart_share_a_key():
         assert set(keys[place == 0]) & set(keys[place == 1])
 
 
+def test_copies_of_close_lines_do_not_all_meet_each_other(spark):
+    copies = 40
+    rows = [(n, f"a line that many documents hold, version {n}") for n in (1, 2)] * copies
+    meetings = lines.lines_that_meet(spark.createDataFrame(rows, "h long, line string").repartition(copies))
+    assert {tuple(r) for r in meetings.collect()} == {(1, 2)}
+    assert meetings.count() <= 2 * 3 * copies
+
+
 def test_words_near_fingerprints_are_never_broadcast(spark):
     """They outnumber the fingerprints many times over, which Spark does not foresee."""
     prints = spark.createDataFrame([(1 << a | 1 << b, 100 * a + b) for a in range(43, 64) for b in range(43, a) if a < 63], "print long, doc long")

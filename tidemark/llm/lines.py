@@ -108,8 +108,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Different lines at most ``edits`` apart: (h, g) of one, (h2, g2) of the other."""
+def lines_that_meet(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Different lines that share a segment and could be close: the hashes (a, b), a pair once or more.
+
+    A line that many batches hold is indexed once, so the rows grow with its copies, not with their square.
+    """
 
     def keys(probe: bool):
         def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,12 +126,17 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
     rows = lines.select("h", "line")
     schema = "key long, line long, signature long"
-    index, probe = (rows.mapInPandas(keys(p), schema).alias(name) for p, name in ((False, "i"), (True, "p")))
+    index = rows.mapInPandas(keys(False), schema).distinct().alias("i")
+    probe = rows.mapInPandas(keys(True), schema).alias("p")
     apart = F.col("i.signature").bitwiseXOR(F.col("p.signature"))
     alike = (F.bit_count(apart.bitwiseAND(F.lit(0xFFFFFFFF))) <= 2 * edits) & (F.bit_count(F.shiftrightunsigned(apart, 32)) <= 4 * edits)
     meet = (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & alike
-    pairs = cut(index.join(probe, meet).select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct())
+    return index.join(probe, meet).select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b"))
 
+
+def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Different lines at most ``edits`` apart: (h, g) of one, (h2, g2) of the other."""
+    pairs = cut(lines_that_meet(lines, edits).distinct())
     wanted = cut(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_LINES else wanted
     texts = lines.join(wanted, "h", "left_semi").select("h", "g", "line").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
 from tidemark.operators.bloom import build_filter, might_contain, sizing, surely_absent
-from tidemark.operators.sequence import with_previous, with_running_max
+from tidemark.operators.sequence import exclusive_max, with_previous, with_running_max
 from tidemark.plans.backup_reports import backup_missing_rows, backup_missing_rows_approx
 
 
@@ -45,3 +45,11 @@ def test_previous_key_and_running_max_across_buckets(spark):
     want_prev = np.concatenate([[np.nan], keys[:-1]])
     assert np.array_equal(got["prev_k"].to_numpy(dtype=float), want_prev.astype(float), equal_nan=True)
     assert np.array_equal(got["top"].to_numpy(), np.maximum.accumulate(values))
+
+
+def test_more_keys_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.sequence.ROWS_PER_TASK", 10)
+    keys = spark.range(0, 1_000_000, 1000)
+    linked = exclusive_max(keys, "id", F.col("id"), "before")
+    assert linked.rdd.getNumPartitions() == 100
+    assert all(r.before == (r.id - 1000 if r.id else None) for r in linked.collect())

@@ -20,9 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BITS = 16
+#: Rows that a task sorts or groups at a time, on average at most.
+ROWS_PER_TASK = 1_000_000
 
 
-def _exclusive_max(df: DataFrame, order_col: str, value: str, out: str, width: int) -> DataFrame:
+def spread(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """``df`` dealt out by ``column`` over enough tasks for its number of ``rows``.
+
+    Up to what the session's own number of shuffle partitions can take, Spark deals it out itself.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df.repartition(tasks, column) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
+def _exclusive_max(df: DataFrame, order_col: str, value: str, out: str, width: int, rows: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order_col`` (NULL for the first)."""
     before = Window.unboundedPreceding, -1
     if width <= _BITS:
@@ -30,21 +41,21 @@ def _exclusive_max(df: DataFrame, order_col: str, value: str, out: str, width: i
         window = Window.orderBy(order_col).rowsBetween(*before)
         return df.withColumn(out, F.max(value).over(window))
     bucket = f"_bucket{width}"
-    tagged = df.withColumn(bucket, F.shiftright(F.col(order_col), _BITS))
+    tagged = spread(df.withColumn(bucket, F.shiftright(F.col(order_col), _BITS)), bucket, rows)
     inside = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(*before)
     local = tagged.withColumn("_local", F.max(value).over(inside))
     per_bucket = tagged.groupBy(bucket).agg(F.max(value).alias("_bucket_max"))
-    carried = _exclusive_max(per_bucket, bucket, "_bucket_max", "_carried", width - _BITS)
+    carried = _exclusive_max(per_bucket, bucket, "_bucket_max", "_carried", width - _BITS, min(rows, 1 << (width - _BITS)))
     joined = local.join(carried.select(bucket, "_carried"), bucket, "left")
     return joined.select(*df.columns, F.greatest("_local", "_carried").alias(out))
 
 
-def span_bits(df: DataFrame, order_col: str) -> tuple[int, int]:
-    """Smallest value of ``order_col`` and the bits its span needs (one small aggregate)."""
-    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
+def span_bits(df: DataFrame, order_col: str) -> tuple[int, int, int]:
+    """Smallest value of ``order_col``, the bits its span needs, and the number of rows (one small aggregate)."""
+    low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if low is None:
-        return 0, 1
-    return int(low), max(1, int(high - low).bit_length())
+        return 0, 1, 0
+    return int(low), max(1, int(high - low).bit_length()), rows
 
 
 def exclusive_max(df: DataFrame, order_col: str, value: Column, name: str) -> DataFrame:
@@ -52,9 +63,9 @@ def exclusive_max(df: DataFrame, order_col: str, value: Column, name: str) -> Da
 
     ``order_col`` must be an integer column, unique and non-NULL.
     """
-    low, width = span_bits(df, order_col)
+    low, width, rows = span_bits(df, order_col)
     staged = df.withColumn("_order", F.col(order_col) - F.lit(low)).withColumn("_value", value)
-    linked = _exclusive_max(staged, "_order", "_value", name, width)
+    linked = _exclusive_max(staged, "_order", "_value", name, width, rows)
     return linked.drop("_order", "_value")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.bloom import surely_absent
 from tidemark.operators.compare import is_same, is_stale, key_comparison
 from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_HAS_NULL, RIGHT_PLAIN, distinct_keys, not_exists_by_keys, not_in_by_keys, not_in_case, rows_with_keys
-from tidemark.operators.sequence import exclusive_max, with_previous
+from tidemark.operators.sequence import exclusive_max, spread, with_previous
 from tidemark.plans.period import close_month, previous_month
 from tidemark.sources.tables import TableSet
 
@@ -149,9 +149,11 @@ def backup_missing_key_ranges(spark: SparkSession, root: str) -> DataFrame:
     """
     live, backup = _live_and_backup(spark, root)
     case = not_in_case(backup.select(KEY), KEY)
-    in_backup = distinct_keys(backup, KEY).withColumn("_in_backup", F.lit(True))
+    # Both sides are dealt out alike, by the larger one, so that no task holds more keys on a larger table.
+    most = max(table.agg(F.count(KEY)).first()[0] for table in (live, backup))
+    in_backup = distinct_keys(spread(backup.select(KEY).where(F.col(KEY).isNotNull()), KEY, most), KEY).withColumn("_in_backup", F.lit(True))
     keys = (
-        live.where(F.col(KEY).isNotNull())
+        spread(live.select(KEY).where(F.col(KEY).isNotNull()), KEY, most)
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("rows"))
         .join(in_backup, F.col(KEY) == in_backup["_key"], "left")

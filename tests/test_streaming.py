@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import DECEMBER, STAGING, hr_row, pay_item, sorted_rows, staff_row, table, write_tables
 from tidemark.layouts import MONTHLY, STAFF, SUPPLEMENTARY, THIRTEENTH
@@ -55,6 +56,17 @@ def test_backup_stream_equals_batch_backup(spark, scratch, backup):
     assert sorted_rows(stream.appended(spark)) == sorted_rows(want.rows)
 
 
+def test_backup_stream_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    root = write_tables(spark, scratch, earnings_backup=[pay_item(1)])
+    _arrive(spark, f"{scratch}/incoming", "earnings", [[pay_item(1), pay_item(2), pay_item(2), pay_item(None)]])
+    cached = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    stream = _finish(start_backup_stream(spark, f"{scratch}/incoming", f"{root}/earnings_backup.parquet", f"{scratch}/checkpoint"))
+    assert [r.earning_id for r in stream.appended(spark).collect()] == [2, 2]
+    assert not cached
+
+
 FEED = [
     [pay_item(20, month=DECEMBER, at=AT), pay_item(10, month=DECEMBER, at=AT)],
     [pay_item(20, month=DECEMBER, at=AT), pay_item(22, month=DECEMBER, amount="1.00", at=AT)],

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.layouts import EARNINGS
-from tidemark.operators.imports import loaded_keys
-from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_PLAIN, not_exists, not_in_case
+from tidemark.operators.imports import key_bounds
+from tidemark.operators.not_in import RIGHT_EMPTY, RIGHT_PLAIN, distinct_keys, not_in_case, rows_with_keys
 from tidemark.sources.tables import append_rows, read_table
 from tidemark.streaming.baseline import (
     batch_name,
@@ -84,14 +84,11 @@ def start_backup_stream(
             delta = batch if case == RIGHT_EMPTY else batch.where(F.lit(False))
             append_rows(delta, backup_path, EARNINGS, name=batch_name(tag, batch_id))
             return
-        # The batch is read for its key range and again for the rows: keep it for both.
-        rows = batch.where(F.col(KEY).isNotNull()).persist()
-        try:
-            start_keys = loaded_keys(read_table(batch.sparkSession, keys_path), rows, KEY)
-            delta = not_exists(rows, start_keys, KEY)
-            append_rows(delta, backup_path, EARNINGS, name=batch_name(tag, batch_id))
-        finally:
-            rows.unpersist()
+        # Only keys are compared. The rows to append are then picked out of the files, so no batch is held in memory.
+        start_keys = read_table(batch.sparkSession, keys_path).select(F.col(KEY).alias("_key"))  # recorded once each
+        in_range = start_keys.where(F.col("_key").between(*map(F.lit, key_bounds(batch, KEY))))
+        absent = distinct_keys(batch, KEY).join(in_range, "_key", "left_anti")
+        append_rows(rows_with_keys(batch, absent, KEY), backup_path, EARNINGS, name=batch_name(tag, batch_id))
 
     writer = (
         file_stream(spark, live_path, EARNINGS, max_files_per_trigger)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from tests.builders import pay_item, sorted_rows, table, write_tables
 from tidemark.layouts import EARNINGS
+from tidemark.plans import backup as backup_plan
 from tidemark.plans.backup import backup_monthly_replay, bootstrap_backup, incremental_backup
 from tidemark.sources.tables import append_rows, bind_by_position, read_table
 
@@ -23,6 +24,34 @@ def test_backup_appends_missing_rows_then_nothing(spark, scratch):
     assert second.count == 0 and second.rows.count() == 0
 
 
+def test_next_backup_compares_only_later_loads_until_something_else_changes(spark, scratch, monkeypatch):
+    root = write_tables(spark, scratch, earnings=[pay_item(1), pay_item(None)], earnings_backup=[pay_item(9)])
+    live, backup = f"{root}/earnings.parquet", f"{root}/earnings_backup.parquet"
+    compared = []
+    search = backup_plan.not_in_by_keys
+
+    def noted(left, *rest):
+        compared.append(sorted(r.earning_id or 0 for r in left.collect()))
+        return search(left, *rest)
+
+    monkeypatch.setattr(backup_plan, "not_in_by_keys", noted)
+
+    def run(*loaded):
+        if loaded:
+            append_rows(table(spark, "earnings", [pay_item(k) for k in loaded]), live, EARNINGS)
+        return sorted(r.earning_id for r in incremental_backup(spark, live, backup).rows.collect())
+
+    assert run(2) == [1, 2]
+    assert run(3, 3, 1, None) == [3, 3]
+    assert run() == []
+    assert compared == [[0, 1, 2], [0, 1, 3, 3], []]
+    # Rows that reach either table's own files by another way are found too.
+    table(spark, "earnings", [pay_item(4)]).write.mode("append").parquet(live)
+    assert run(5) == [4, 5]
+    table(spark, "earnings", [pay_item(None)]).write.mode("append").parquet(backup)
+    assert run(6) == []
+
+
 def test_backup_with_null_key_copies_nothing(spark, scratch):
     root = write_tables(spark, scratch, earnings=[pay_item(1)], earnings_backup=[pay_item(None)])
     assert incremental_backup(spark, f"{root}/earnings.parquet", f"{root}/earnings_backup.parquet").count == 0

@@ -5,29 +5,64 @@ backup)``. Key membership alone decides: there is no date filter and the
 maxima play no part, so gaps below the backup's highest key are filled; edited
 or deleted live rows leave the backup alone; repeated rows are copied once per
 occurrence; a second run copies nothing. Columns bind by position.
+
+After a backup, every live key is in it, so only rows loaded since can be
+missing. Each run therefore records the files and loads it compared. The next
+run takes just the later loads, unless anything compared then has been changed
+or replaced: then it compares the whole tables again.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import utc_month
 from tidemark.layouts import EARNINGS
+from tidemark.operators.imports import key_bounds
 from tidemark.operators.not_in import not_in_by_keys
+from tidemark.sources.files import exists, file_versions
+from tidemark.sources.loads import Load, finished_loads
 from tidemark.sources.tables import Appended, TableSet, append_rows, create_table, read_table
 
 KEY = "earning_id"
 
 
+def _digest(files: list, live_loads: list[Load], backup_loads: list[Load]) -> str:
+    """A short name for what a backup compared; it differs once a file or load among it is replaced."""
+    parts = [files, [load.folder for load in live_loads], [load.folder for load in backup_loads]]
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
+def _backed_up_until(files: list, live_loads: list[Load], backup_loads: list[Load]) -> int | None:
+    """The live table's last load that an earlier backup has compared, if what it compared is still as it was."""
+    last = next((load for load in reversed(backup_loads) if load.compared), None)
+    if last is None:
+        return None
+    then_live = [load for load in live_loads if load.number <= last.compared_until]
+    then_backup = [load for load in backup_loads if load.number < last.number]
+    return last.compared_until if _digest(files, then_live, then_backup) == last.compared else None
+
+
 def incremental_backup(
     spark: SparkSession, live_path: str, backup_path: str, key: str = KEY, layout=EARNINGS
 ) -> Appended:
     """Append the live rows missing from the backup (SQL ``NOT IN`` on ``key``); return what was appended."""
-    live = read_table(spark, live_path, layout)
-    backup = read_table(spark, backup_path, layout)
-    return append_rows(not_in_by_keys(live, backup, key), backup_path, layout)
+    # Noted before the tables are read: a load that finishes in between is compared again next time.
+    files = [key, *(file_versions(spark, f"{path.rstrip('/')}/*.parquet") for path in (live_path, backup_path))]
+    live_loads, backup_loads = finished_loads(spark, live_path), finished_loads(spark, backup_path)
+    compared = _digest(files, live_loads, backup_loads), max((load.number for load in live_loads), default=0)
+    # Without loads, the live table is all files below its folder, which are not all noted.
+    has_loads = exists(spark, f"{live_path.rstrip('/')}/loads")
+    since = _backed_up_until(files, live_loads, backup_loads) if has_loads else None
+    live = read_table(spark, live_path, layout, after=since)
+    bounds = None if since is None else key_bounds(live, key)
+    missing = not_in_by_keys(live, read_table(spark, backup_path, layout), key, bounds)
+    return append_rows(missing, backup_path, layout, compared=compared)
 
 
 def bootstrap_backup(spark: SparkSession, live_path: str, backup_path: str, layout=EARNINGS) -> Appended:
